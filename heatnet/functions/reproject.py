@@ -74,38 +74,75 @@ class TransverseMercator:
             4279 * n**4 / 630,
         )
 
-    def forward(self, lat: Column, lon: Column) -> tuple[Column, Column]:
-        """Geodetic latitude/longitude in radians to easting, northing."""
-        e = self.e
-        dl = lon - F.lit(math.radians(self.lon0_deg))
-        s = F.sin(lat)
-        t = F.sinh(F.atanh(s) - F.lit(e) * F.atanh(F.lit(e) * s))
-        xi_p = F.atan2(t, F.cos(dl))
-        eta_p = F.atanh(F.sin(dl) / F.sqrt(1 + t * t))
-        xi = xi_p
-        eta = eta_p
-        for j, al in enumerate(self.alpha, start=1):
-            xi = xi + F.lit(al) * F.sin(2 * j * xi_p) * F.cosh(2 * j * eta_p)
-            eta = eta + F.lit(al) * F.cos(2 * j * xi_p) * F.sinh(2 * j * eta_p)
+    def forward(self, lat: Column, lon: Column) -> Column:
+        """Geodetic latitude/longitude in radians to ``struct<x (easting), y (northing)>``."""
+        e = F.lit(self.e)
         ka = self.k0 * self.big_a
-        return F.lit(self.false_e) + F.lit(ka) * eta, F.lit(self.false_n) + F.lit(ka) * xi
-
-    def inverse(self, east: Column, north: Column) -> tuple[Column, Column]:
-        """Easting, northing to geodetic latitude/longitude in radians."""
+        lon0 = math.radians(self.lon0_deg)
+
+        def series(v: Column) -> Column:
+            xi_p, eta_p = v["xi_p"], v["eta_p"]
+            xi, eta = xi_p, eta_p
+            for j, al in enumerate(self.alpha, start=1):
+                xi = xi + F.lit(al) * F.sin(2 * j * xi_p) * F.cosh(2 * j * eta_p)
+                eta = eta + F.lit(al) * F.cos(2 * j * xi_p) * F.sinh(2 * j * eta_p)
+            return _pt(F.lit(self.false_e) + F.lit(ka) * eta, F.lit(self.false_n) + F.lit(ka) * xi)
+
+        def angles(v: Column) -> Column:
+            t = v["t"]
+            return F.struct(
+                F.atan2(t, F.cos(v["dl"])).alias("xi_p"),
+                F.atanh(F.sin(v["dl"]) / F.sqrt(1 + t * t)).alias("eta_p"),
+            )
+
+        def conformal(v: Column) -> Column:
+            s = v["s"]
+            return F.struct(F.sinh(F.atanh(s) - e * F.atanh(e * s)).alias("t"), v["dl"].alias("dl"))
+
+        start = F.struct(F.sin(lat).alias("s"), (lon - F.lit(lon0)).alias("dl"))
+        return let(let(let(start, conformal), angles), series)
+
+    def inverse(self, east: Column, north: Column) -> Column:
+        """Easting, northing to ``struct<lat, lon>`` in radians."""
         ka = self.k0 * self.big_a
-        xi = (north - F.lit(self.false_n)) / F.lit(ka)
-        eta = (east - F.lit(self.false_e)) / F.lit(ka)
-        xi_p = xi
-        eta_p = eta
-        for j, be in enumerate(self.beta, start=1):
-            xi_p = xi_p - F.lit(be) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
-            eta_p = eta_p - F.lit(be) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-        chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
-        lat = chi
-        for j, de in enumerate(self.delta, start=1):
-            lat = lat + F.lit(de) * F.sin(2 * j * chi)
-        lon = F.lit(math.radians(self.lon0_deg)) + F.atan2(F.sinh(eta_p), F.cos(xi_p))
-        return lat, lon
+        lon0 = math.radians(self.lon0_deg)
+
+        def unseries(v: Column) -> Column:
+            xi, eta = v["xi"], v["eta"]
+            xi_p, eta_p = xi, eta
+            for j, be in enumerate(self.beta, start=1):
+                xi_p = xi_p - F.lit(be) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
+                eta_p = eta_p - F.lit(be) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
+            return F.struct(xi_p.alias("xi_p"), eta_p.alias("eta_p"))
+
+        def geodetic(v: Column) -> Column:
+            xi_p, eta_p = v["xi_p"], v["eta_p"]
+            chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
+            lon = F.lit(lon0) + F.atan2(F.sinh(eta_p), F.cos(xi_p))
+            return F.struct(chi.alias("chi"), lon.alias("lon"))
+
+        def latitude(v: Column) -> Column:
+            chi = v["chi"]
+            lat = chi
+            for j, de in enumerate(self.delta, start=1):
+                lat = lat + F.lit(de) * F.sin(2 * j * chi)
+            return F.struct(lat.alias("lat"), v["lon"].alias("lon"))
+
+        start = F.struct(
+            ((north - F.lit(self.false_n)) / F.lit(ka)).alias("xi"),
+            ((east - F.lit(self.false_e)) / F.lit(ka)).alias("eta"),
+        )
+        return let(let(let(start, unseries), geodetic), latitude)
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark does not share repeated subexpressions inside higher-order
+    functions, so a formula that uses an intermediate result several times
+    would copy its whole tree each time; binding it keeps the tree linear.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 # UTM zone 32N on GRS80: the network's coordinate system.
@@ -118,12 +155,12 @@ WEB_RADIUS = 6378137.0
 MERCATOR_SRS = ("EPSG:3857", "EPSG:900913")
 
 
-def _merc(lat: Column, lon: Column) -> tuple[Column, Column]:
-    return F.lit(WEB_RADIUS) * lon, F.lit(WEB_RADIUS) * F.atanh(F.sin(lat))
+def _merc(geo: Column) -> Column:
+    return _pt(F.lit(WEB_RADIUS) * geo["lon"], F.lit(WEB_RADIUS) * F.atanh(F.sin(geo["lat"])))
 
 
-def _merc_inverse(x: Column, y: Column) -> tuple[Column, Column]:
-    return F.atan(F.sinh(y / F.lit(WEB_RADIUS))), x / F.lit(WEB_RADIUS)
+def _merc_inverse(x: Column, y: Column) -> Column:
+    return F.struct(F.atan(F.sinh(y / F.lit(WEB_RADIUS))).alias("lat"), (x / F.lit(WEB_RADIUS)).alias("lon"))
 
 
 def _pt(x: Column, y: Column) -> Column:
@@ -134,13 +171,13 @@ def from_network(x: Column, y: Column, srs: str) -> Column:
     """A point of EPSG:25832 in the system ``srs`` (a literal code)."""
     if srs == "EPSG:25832":
         return _pt(x, y)
-    lat, lon = UTM32.inverse(x, y)
+    geo = UTM32.inverse(x, y)
     if srs == "EPSG:4326":
-        return _pt(F.degrees(lon), F.degrees(lat))
+        return let(geo, lambda g: _pt(F.degrees(g["lon"]), F.degrees(g["lat"])))
     if srs in MERCATOR_SRS:
-        return _pt(*_merc(lat, lon))
+        return let(geo, _merc)
     if srs == "EPSG:3003":
-        return _pt(*ITALY1.forward(lat, lon))
+        return let(geo, lambda g: ITALY1.forward(g["lat"], g["lon"]))
     raise ValueError(f"unsupported srs {srs}")
 
 
@@ -149,14 +186,14 @@ def to_network(x: Column, y: Column, srs: str) -> Column:
     if srs == "EPSG:25832":
         return _pt(x, y)
     if srs == "EPSG:4326":
-        lat, lon = F.radians(y), F.radians(x)
+        geo = F.struct(F.radians(y).alias("lat"), F.radians(x).alias("lon"))
     elif srs in MERCATOR_SRS:
-        lat, lon = _merc_inverse(x, y)
+        geo = _merc_inverse(x, y)
     elif srs == "EPSG:3003":
-        lat, lon = ITALY1.inverse(x, y)
+        geo = ITALY1.inverse(x, y)
     else:
         raise ValueError(f"unsupported srs {srs}")
-    return _pt(*UTM32.forward(lat, lon))
+    return let(geo, lambda g: UTM32.forward(g["lat"], g["lon"]))
 
 
 CONVERTIBLE_SRS = ("EPSG:25832", "EPSG:4326", "EPSG:3857", "EPSG:900913", "EPSG:3003")

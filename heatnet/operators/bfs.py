@@ -1,0 +1,53 @@
+"""Breadth-first search on DataFrames, many independent searches at once.
+
+Each round joins the frontier with the edge table on (keys, vertex) and keeps
+the vertices not seen before; rounds run until the frontier is empty, so the
+number of rounds is the largest hop distance of any search.  The frontier and
+the seen set are checkpointed to the shared folder every round: lineage stays
+one round deep and a lost executor costs one round.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from heatnet.session import checkpoint_root
+
+
+def bfs(
+    edges: DataFrame,
+    sources: DataFrame,
+    keys: list[str],
+    src: str = "src",
+    dst: str = "dst",
+    vertex: str = "v",
+    start_depth: int = 1,
+    max_depth: int | None = None,
+) -> DataFrame:
+    """Hop distance from the sources: ``keys + [vertex, depth]``.
+
+    ``edges`` holds directed edges ``keys + [src, dst]`` (add both directions
+    for an undirected graph); ``sources`` holds ``keys + [vertex]`` at depth
+    ``start_depth``.
+    """
+    checkpoint_root(edges.sparkSession)
+    e = edges.select(*keys, F.col(src).alias("_v"), F.col(dst).alias("_w")).distinct().checkpoint()
+    seen = sources.select(*keys, F.col(vertex).alias("_v")).distinct().withColumn("depth", F.lit(start_depth))
+    seen = seen.checkpoint()
+    frontier = seen.select(*keys, "_v")
+    depth = start_depth
+    while max_depth is None or depth < max_depth:
+        nxt = (
+            frontier.join(e, [*keys, "_v"])
+            .select(*keys, F.col("_w").alias("_v"))
+            .distinct()
+            .join(seen, [*keys, "_v"], "left_anti")
+            .checkpoint()
+        )
+        if nxt.isEmpty():
+            break
+        depth += 1
+        seen = seen.unionByName(nxt.withColumn("depth", F.lit(depth))).checkpoint()
+        frontier = nxt
+    return seen.withColumnRenamed("_v", vertex)
