@@ -40,6 +40,25 @@ from heatnet.plans.zones import Zones, is_open_type, zones_for
 from heatnet.sources.layers import load_tables
 
 
+REQUEST_STATUS_SQL = """
+WITH r AS (
+    SELECT DISTINCT req_id, requested_at, received_at, x, y, distance,
+        CASE WHEN regexp_full_match(upper(trim(srs)), '[0-9]+') THEN 'EPSG:' || upper(trim(srs))
+             ELSE upper(trim(srs)) END AS srs
+    FROM failure_requests
+), c AS (
+    SELECT *, CASE
+        WHEN x IS NULL OR y IS NULL OR NOT isfinite(x) OR NOT isfinite(y) THEN 'point'
+        WHEN srs NOT IN ('EPSG:25832', 'EPSG:3857', 'EPSG:4326', 'EPSG:3003', 'EPSG:900913') THEN 'srs'
+        WHEN distance IS NULL OR isnan(distance) OR distance <= 0 THEN 'distance' END AS reason
+    FROM r
+)
+SELECT req_id, requested_at, received_at, srs,
+       CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason
+FROM c
+"""
+
+
 def clean_requests(requests: DataFrame) -> DataFrame:
     """One row per req_id with the srs normalised and a status and reason.
 

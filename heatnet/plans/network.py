@@ -39,6 +39,67 @@ from heatnet.operators.spatial import TOLERANCE_CELL, explode_segments, points_w
 from heatnet.plans.store import materialize
 from heatnet.sources.layers import Tables, load_tables
 
+# DuckDB statements over the input tables that state what the scans return;
+# the tests compare the Spark plans with them.
+TRACED_SECTIONS_SQL = """
+SELECT fid, pts, len(pts)::INTEGER AS n_points,
+       list_sum(list_transform(range(1, len(pts)), lambda i:
+           sqrt(pow(pts[i + 1].x - pts[i].x, 2) + pow(pts[i + 1].y - pts[i].y, 2))))::DOUBLE AS length
+FROM pipe_sections
+WHERE id_tipo_verso IN (1, 3) AND len(pts) >= 2
+"""
+
+SECTION_ENDPOINTS_SQL = """
+SELECT fid, pts[1].x AS start_x, pts[1].y AS start_y, pts[len(pts)].x AS end_x, pts[len(pts)].y AS end_y
+FROM pipe_sections
+WHERE id_tipo_verso IN (1, 3) AND len(pts) >= 2
+"""
+
+BREAK_POINTS_SQL = """
+WITH traced AS (SELECT pts FROM pipe_sections WHERE id_tipo_verso IN (1, 3) AND len(pts) >= 2),
+src AS (
+    SELECT pts[1].x AS x, pts[1].y AS y FROM traced
+    UNION ALL SELECT pts[len(pts)].x, pts[len(pts)].y FROM traced
+    UNION ALL SELECT x, y FROM isolation_devices WHERE id_tipologia IN (4, 5) AND id_stato = 3
+)
+SELECT x + 0.0 AS x, y + 0.0 AS y, count(*) AS n_sources FROM src GROUP BY 1, 2
+"""
+
+# Device types with their precedence, as in the registry of element types.
+DEVICE_POINTS_SQL = """
+WITH types(tipo, precedence, layer, gtype_id, id_tipologia) AS (VALUES
+    ('valvola zona', 0, 'isolation_devices', NULL, 1),
+    ('valvola magliatura', 1, 'isolation_devices', NULL, 2),
+    ('valvola sfiato', 2, 'isolation_devices', NULL, 4),
+    ('valvola drenaggio', 3, 'isolation_devices', NULL, 5),
+    ('camera valvola', 4, 'network_components', 10, 4),
+    ('camera polivalente', 5, 'network_components', 10, 3),
+    ('camera baricentro', 6, 'network_components', 10, 1),
+    ('pozzetto valvola', 7, 'network_components', 20, 4),
+    ('pozzetto baricentro', 8, 'network_components', 20, 3),
+    ('pozzetto polivalente', 9, 'network_components', 20, 5),
+    ('sottostazione utenza', 10, 'service_points', NULL, 4),
+    ('stazione di pompaggio', 11, 'installations', 20, NULL),
+    ('centrale', 12, 'installations', 10, NULL)
+)
+SELECT t.layer, d.fid, t.tipo, t.precedence, d.x, d.y
+FROM isolation_devices d JOIN types t ON t.layer = 'isolation_devices' AND d.id_tipologia = t.id_tipologia
+WHERE d.id_stato = 3
+UNION ALL
+SELECT t.layer, d.fid, t.tipo, t.precedence, d.x, d.y
+FROM network_components d JOIN types t
+  ON t.layer = 'network_components' AND d.gtype_id = t.gtype_id AND d.id_tipologia = t.id_tipologia
+WHERE d.id_stato = 3
+UNION ALL
+SELECT t.layer, d.fid, t.tipo, t.precedence, d.x, d.y
+FROM service_points d JOIN types t ON t.layer = 'service_points' AND d.id_tipologia = t.id_tipologia
+WHERE d.id_stato = 3
+UNION ALL
+SELECT t.layer, d.fid, t.tipo, t.precedence, d.x, d.y
+FROM installations d JOIN types t ON t.layer = 'installations' AND d.gtype_id = t.gtype_id
+WHERE d.id_stato = 3
+"""
+
 # A break point closer than this to the line lies on it and splits it.
 ON_LINE = 1e-9
 # Vertices closer than this along the line to a cut belong to the cut.

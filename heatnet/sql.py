@@ -1,7 +1,20 @@
 """Reference SQL (DuckDB dialect) that states what some queries return.
 
-Each statement reads the input tables as views named after them and is
-compared with the Spark query of the same name in the tests.
+Each statement reads the input tables as views named after them and is kept
+beside the plan it describes; the tests compare the Spark query of the same
+name with it.
 """
 
-ORACLES: dict[str, str] = {}
+from heatnet.plans.failure import REQUEST_STATUS_SQL
+from heatnet.plans.features import CHAMBER_VALVE_COUNT_SQL, UNITS_PER_SAP_SQL
+from heatnet.plans.network import BREAK_POINTS_SQL, DEVICE_POINTS_SQL, SECTION_ENDPOINTS_SQL, TRACED_SECTIONS_SQL
+
+ORACLES: dict[str, str] = {
+    "scan_sections": TRACED_SECTIONS_SQL,
+    "scan_devices": DEVICE_POINTS_SQL,
+    "arc_endpoints": SECTION_ENDPOINTS_SQL,
+    "break_points": BREAK_POINTS_SQL,
+    "chamber_valve_count": CHAMBER_VALVE_COUNT_SQL,
+    "units_per_sap": UNITS_PER_SAP_SQL,
+    "request_cleaning": REQUEST_STATUS_SQL,
+}
