@@ -164,8 +164,18 @@ def nearest_node(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exclude_nodes(spark: SparkSession, base: str) -> DataFrame:
-    """Per request, the nodes of the valves the operator opened (matched on element id)."""
-    return _a(spark, base).opened.select("req_id", "x", "y", "tipo_nodo", "id_elemento")
+    """Per request, the nodes treated as open: valves the operator opened plus every vent and drain.
+
+    Vents and drains are open for every request, so that part is the product
+    of the request ids with the vent and drain nodes; the trace itself never
+    builds it and reads the open state from the node type instead.
+    """
+    a = _a(spark, base)
+    cols = ["req_id", "x", "y", "tipo_nodo", "id_elemento"]
+    opened = a.opened.select(*cols)
+    vents = a.network.nodes.where(F.col("tipo_nodo").isin(*R.VENT_DRAIN)).select("x", "y", "tipo_nodo", "id_elemento")
+    always = a.cleaned.select("req_id").distinct().crossJoin(vents).select(*cols)
+    return opened.unionByName(always).dropDuplicates(["req_id", "x", "y"])
 
 
 def include_nodes(spark: SparkSession, base: str) -> DataFrame:
