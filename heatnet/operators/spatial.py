@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from heatnet.functions.geometry import col, dist, segments
 
-# Cell edge in metres for tolerance joins (1 cm searches among pipes 10-20 m long).
-TOLERANCE_CELL = 2.0
+# Cell edge in metres for tolerance joins (1 cm searches among pipes tens of
+# metres long).  A segment then covers one or two cells, so the replicated
+# side stays small, and a cell still holds only a handful of segments.
+TOLERANCE_CELL = 32.0
 # Cell edge in metres for nearest-object searches with radii of metres to tens of metres.
 SEARCH_CELL = 8.0
 

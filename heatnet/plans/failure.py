@@ -108,29 +108,32 @@ def nearest_arcs(accepted: DataFrame, net: Network) -> DataFrame:
     segs = explode_segments(net.arcs, "pts", ["id_arco"], 0.0, SEARCH_CELL)
     arcs = net.arcs.select("id_arco", "id_elemento", "piece", "pts")
 
-    def build(part: DataFrame, code: str) -> DataFrame:
-        req = part.select("req_id", "x", "y", "srs", "distance").withColumn(
-            "np", to_network(F.col("x"), F.col("y"), code)
-        ).select(
-            "req_id", "x", "y", "distance",
+    def to_metres(part: DataFrame, code: str) -> DataFrame:
+        return part.select("req_id", "x", "y", "srs", "distance", to_network(F.col("x"), F.col("y"), code).alias("np")).select(
+            "req_id", "x", "y", "srs", "distance",
             F.col("np.x").alias("nx"), F.col("np.y").alias("ny"),
             (F.col("distance") * metres_per_unit(F.lit(code)) + 0.01).alias("r"),
         ).where(F.col("nx").isNotNull() & F.col("ny").isNotNull())
-        cells = explode_radius(req.select("req_id", "nx", "ny", "r"), "nx", "ny", "r", SEARCH_CELL)
-        cand = cells.join(segs, ["cx", "cy"]).where(
-            point_segment_distance(F.col("nx"), F.col("ny"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-            < F.col("r")
-        ).select("req_id", "id_arco").distinct()
-        scored = cand.join(req.select("req_id", "x", "y", "distance"), "req_id").join(arcs, "id_arco")
+
+    # One grid join for all systems: the branches only convert the points.
+    req = _by_srs(accepted, to_metres)
+    cells = explode_radius(req.select("req_id", "nx", "ny", "r"), "nx", "ny", "r", SEARCH_CELL)
+    cand = cells.join(segs, ["cx", "cy"]).where(
+        point_segment_distance(F.col("nx"), F.col("ny"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+        < F.col("r")
+    ).select("req_id", "id_arco").distinct()
+    scored = cand.join(req.select("req_id", "x", "y", "srs", "distance"), "req_id").join(arcs, "id_arco")
+
+    def exact(part: DataFrame, code: str) -> DataFrame:
         line = F.transform("pts", lambda p: from_network(p["x"], p["y"], code))
-        return scored.withColumn("dist", point_line_distance(F.col("x"), F.col("y"), line)).where(
+        return part.withColumn("dist", point_line_distance(F.col("x"), F.col("y"), line)).where(
             F.col("dist") < F.col("distance")
         ).select("req_id", "id_arco", "id_elemento", "piece", "dist")
 
-    scored = _by_srs(accepted, build)
+    best = _by_srs(scored, exact)
     w = Window.partitionBy("req_id").orderBy("dist", "id_elemento", "piece")
     return (
-        scored.withColumn("rk", F.row_number().over(w))
+        best.withColumn("rk", F.row_number().over(w))
         .where("rk = 1")
         .select("req_id", "id_arco", "id_elemento", "piece", "dist")
     )
@@ -143,21 +146,24 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     n = with_cell(nodes.select("id_nodo", "x", "y"), "x", "y", SEARCH_CELL)
 
-    def build(part: DataFrame, code: str) -> DataFrame:
-        p = part.withColumn("np", to_network(F.col("px"), F.col("py"), code)).select(
-            "req_id", "k", "px", "py", "distance",
+    def to_metres(part: DataFrame, code: str) -> DataFrame:
+        return part.withColumn("np", to_network(F.col("px"), F.col("py"), code)).select(
+            "req_id", "k", "px", "py", "srs", "distance",
             F.col("np.x").alias("nx"), F.col("np.y").alias("ny"),
             (F.col("distance") * metres_per_unit(F.lit(code)) + 0.01).alias("r"),
         ).where(F.col("nx").isNotNull() & F.col("distance").isNotNull())
-        cells = explode_radius(p, "nx", "ny", "r", SEARCH_CELL)
-        cand = cells.join(n, ["cx", "cy"]).where(dist(F.col("nx"), F.col("ny"), F.col("x"), F.col("y")) < F.col("r"))
-        cand = cand.withColumn("q", from_network(F.col("x"), F.col("y"), code))
-        cand = cand.withColumn("dist", dist(F.col("px"), F.col("py"), F.col("q.x"), F.col("q.y")))
-        return cand.where(F.col("dist") < F.col("distance")).select("req_id", "k", "id_nodo", "x", "y", "dist")
 
-    cand = _by_srs(points, build)
+    cells = explode_radius(_by_srs(points, to_metres), "nx", "ny", "r", SEARCH_CELL)
+    cand = cells.join(n, ["cx", "cy"]).where(dist(F.col("nx"), F.col("ny"), F.col("x"), F.col("y")) < F.col("r"))
+
+    def exact(part: DataFrame, code: str) -> DataFrame:
+        c = part.withColumn("q", from_network(F.col("x"), F.col("y"), code))
+        c = c.withColumn("dist", dist(F.col("px"), F.col("py"), F.col("q.x"), F.col("q.y")))
+        return c.where(F.col("dist") < F.col("distance")).select("req_id", "k", "id_nodo", "x", "y", "dist")
+
+    best = _by_srs(cand, exact)
     w = Window.partitionBy("req_id", "k").orderBy("dist", "x", "y")
-    return cand.withColumn("rk", F.row_number().over(w)).where("rk = 1").select(
+    return best.withColumn("rk", F.row_number().over(w)).where("rk = 1").select(
         "req_id", "k", "id_nodo", "x", "y", "dist"
     )
 

@@ -111,3 +111,40 @@ def test_trace_rows_carry_arc_node_types(spark, small_dir, net):
     types = {(a["id_elemento"], a["piece"]): (a["da_tipo"], a["a_tipo"]) for a in arcs}
     for r in api.failure_trace(spark, small_dir).collect():
         assert (r["da_tipo"], r["a_tipo"]) == types[(r["id_elemento"], r["piece"])]
+
+
+def _point_segment(px, py, ax, ay, bx, by):
+    dx, dy = bx - ax, by - ay
+    den = dx * dx + dy * dy
+    t = 0.0 if den == 0 else max(0.0, min(1.0, ((px - ax) * dx + (py - ay) * dy) / den))
+    qx, qy = ax + t * dx, ay + t * dy
+    return ((px - qx) ** 2 + (py - qy) ** 2) ** 0.5
+
+
+def test_nearest_arc_matches_scan_in_network_metres(spark, small_dir, net):
+    arcs, _ = net
+    ok = [
+        r for r in api.request_cleaning(spark, small_dir).collect()
+        if r["status"] == "ok" and r["srs"] == "EPSG:25832"
+    ]
+    raw = {r["req_id"]: r for r in spark.read.parquet(f"{small_dir}/failure_requests.parquet").collect()}
+    want = {}
+    for r in ok:
+        q = raw[r["req_id"]]
+        best = None
+        for a in arcs:
+            pts = a["pts"]
+            d = min(
+                _point_segment(q["x"], q["y"], p["x"], p["y"], s["x"], s["y"]) for p, s in zip(pts, pts[1:])
+            )
+            if d < q["distance"]:
+                cand = (d, a["id_elemento"], a["piece"])
+                best = cand if best is None or cand < best else best
+        if best is not None:
+            want[r["req_id"]] = best
+    got = {r["req_id"]: (r["dist"], r["id_elemento"], r["piece"]) for r in api.nearest_arc(spark, small_dir).collect()}
+    got = {k: v for k, v in got.items() if k in {r["req_id"] for r in ok}}
+    assert set(got) == set(want)
+    for k, (d, e, p) in want.items():
+        assert got[k][1:] == (e, p)
+        assert abs(got[k][0] - d) < 1e-9
