@@ -196,7 +196,7 @@ def merge_request_log(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         return b
     both = current.unionByName(b)
     best = both.groupBy("req_id").agg(F.max("received_at").alias("received_at"))
-    return both.join(best, ["req_id", "received_at"]).dropDuplicates(["req_id"])
+    return both.join(best, ["req_id", "received_at"]).dropDuplicates(["req_id"]).select(*b.columns)
 
 
 def run_request_log(spark: SparkSession, base: str, out_root: str) -> str:
