@@ -19,11 +19,12 @@ def known_srs(srs: Column) -> Column:
 
 
 def html_unescape(s: Column) -> Column:
-    """Decode the HTML entities a web form adds to posted JSON ('&quot;', '&amp;' last)."""
-    out = s
-    for entity, char in (("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">")):
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Undo the escaping a web form applies to posted JSON: '&quot;' to '"', then '&amp;' to '&'.
+
+    Only these two entities are decoded; other entity-like text is data and
+    stays as it is.
+    """
+    return F.replace(F.replace(s, F.lit("&quot;"), F.lit('"')), F.lit("&amp;"), F.lit("&"))
 
 
 def text_after_last_dot(s: Column) -> Column:
