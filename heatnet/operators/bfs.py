@@ -24,30 +24,44 @@ def bfs(
     vertex: str = "v",
     start_depth: int = 1,
     max_depth: int | None = None,
+    undirected: bool = False,
 ) -> DataFrame:
     """Hop distance from the sources: ``keys + [vertex, depth]``.
 
     ``edges`` holds directed edges ``keys + [src, dst]`` (add both directions
     for an undirected graph); ``sources`` holds ``keys + [vertex]`` at depth
     ``start_depth``.
+
+    With ``undirected=True`` (both directions present) a neighbour of the
+    frontier at depth d lies at depth d - 1, d or d + 1, so the next frontier
+    only has to exclude the current and the previous frontier: every round
+    costs the size of the frontier, not of everything seen so far.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(*keys, F.col(src).alias("_v"), F.col(dst).alias("_w")).distinct().checkpoint()
-    seen = sources.select(*keys, F.col(vertex).alias("_v")).distinct().withColumn("depth", F.lit(start_depth))
-    seen = seen.checkpoint()
-    frontier = seen.select(*keys, "_v")
+    first = sources.select(*keys, F.col(vertex).alias("_v")).distinct().checkpoint()
+    levels = [first.withColumn("depth", F.lit(start_depth))]
+    seen = levels[0]
+    frontier, previous = first, None
     depth = start_depth
     while max_depth is None or depth < max_depth:
-        nxt = (
-            frontier.join(e, [*keys, "_v"])
-            .select(*keys, F.col("_w").alias("_v"))
-            .distinct()
-            .join(seen, [*keys, "_v"], "left_anti")
-            .checkpoint()
-        )
+        reached = frontier.join(e, [*keys, "_v"]).select(*keys, F.col("_w").alias("_v")).distinct()
+        if undirected:
+            nxt = reached.join(frontier, [*keys, "_v"], "left_anti")
+            if previous is not None:
+                nxt = nxt.join(previous, [*keys, "_v"], "left_anti")
+        else:
+            nxt = reached.join(seen, [*keys, "_v"], "left_anti")
+        nxt = nxt.checkpoint()
         if nxt.isEmpty():
             break
         depth += 1
-        seen = seen.unionByName(nxt.withColumn("depth", F.lit(depth))).checkpoint()
-        frontier = nxt
-    return seen.withColumnRenamed("_v", vertex)
+        level = nxt.withColumn("depth", F.lit(depth))
+        levels.append(level)
+        if not undirected:
+            seen = seen.unionByName(level).checkpoint()
+        previous, frontier = frontier, nxt
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out.withColumnRenamed("_v", vertex)

@@ -148,3 +148,60 @@ def test_nearest_arc_matches_scan_in_network_metres(spark, small_dir, net):
     for k, (d, e, p) in want.items():
         assert got[k][1:] == (e, p)
         assert abs(got[k][0] - d) < 1e-9
+
+
+def test_trace_depth_matches_arc_search(spark, small_dir, net):
+    arcs, coords = net
+    by_key = {(a["id_elemento"], a["piece"]): a for a in arcs}
+    node_at = {(v[0], v[1]): n for n, v in coords.items()}
+    included = defaultdict(set)
+    for r in api.include_nodes(spark, small_dir).collect():
+        included[r["req_id"]].add(node_at[(r["x"], r["y"])])
+    excluded = defaultdict(set)
+    for r in api.exclude_nodes(spark, small_dir).collect():
+        excluded[r["req_id"]].add(node_at[(r["x"], r["y"])])
+    trace = defaultdict(set)
+    for r in api.failure_trace(spark, small_dir).collect():
+        trace[r["req_id"]].add((r["id_elemento"], r["piece"]))
+    hits = {r["req_id"]: (r["id_elemento"], r["piece"]) for r in api.nearest_arc(spark, small_dir).collect()}
+    seeds = {r["req_id"]: r["seed_class"] for r in api.trace_seed(spark, small_dir).collect()}
+    got = {(r["req_id"], r["id_elemento"], r["piece"]): r["depth"] for r in api.trace_depth(spark, small_dir).collect()}
+    at_node = defaultdict(list)
+    for a in arcs:
+        at_node[a["da_nodo"]].append((a["id_elemento"], a["piece"]))
+        at_node[a["a_nodo"]].append((a["id_elemento"], a["piece"]))
+    checked = 0
+    for req, cls in seeds.items():
+        if cls == "isolated":
+            continue
+        X, I = excluded[req], included[req]
+
+        def is_open(n):
+            in_o = coords[n][2] in R.OPEN_TYPES
+            return not ((not in_o and n not in X) or (in_o and n in I))
+
+        both = lambda k: is_open(by_key[k]["da_nodo"]) and is_open(by_key[k]["a_nodo"])
+        hit = hits[req]
+        if cls == "open":
+            start = hit
+        else:
+            h = by_key[hit]
+            end = h["da_nodo"] if is_open(h["da_nodo"]) else h["a_nodo"]
+            near = sorted(k for k in at_node[end] if both(k) and k != hit)
+            start = near[0] if near else min(k for k in trace[req] if both(k))
+        depth = {start: 1}
+        q = deque([start])
+        while q:
+            k = q.popleft()
+            if not both(k):
+                continue
+            a = by_key[k]
+            for n in (a["da_nodo"], a["a_nodo"]):
+                for k2 in at_node[n]:
+                    if k2 not in depth:
+                        depth[k2] = depth[k] + 1
+                        q.append(k2)
+        for k in trace[req]:
+            assert got[(req, k[0], k[1])] == depth[k], (req, k)
+            checked += 1
+    assert checked > 0
