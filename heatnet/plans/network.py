@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatnet import registry as R
@@ -142,28 +142,43 @@ def section_endpoints(sections: DataFrame) -> DataFrame:
     )
 
 
+def _type_condition(d: R.DeviceType) -> Column:
+    cond = F.lit(True)
+    if d.gtype_id is not None:
+        cond = cond & (F.col("gtype_id") == d.gtype_id)
+    if d.id_tipologia is not None:
+        cond = cond & (F.col("id_tipologia") == d.id_tipologia)
+    return cond
+
+
+def typed_layer(layer: DataFrame, name: str) -> DataFrame:
+    """In-service rows of one device layer that belong to a typed kind, with tipo and precedence.
+
+    The layer is scanned once: a CASE over the kinds of that layer names the
+    type (each (gtype_id, id_tipologia) pair is at most one kind), and the OR
+    of the kind conditions is pushed into the Parquet scan.
+    """
+    kinds = [(prec, d) for prec, d in enumerate(R.DEVICE_TYPES) if d.layer == name]
+    tipo = precedence = None
+    any_kind = F.lit(False)
+    for prec, d in kinds:
+        cond = _type_condition(d)
+        tipo = F.when(cond, F.lit(d.tipo)) if tipo is None else tipo.when(cond, F.lit(d.tipo))
+        precedence = F.when(cond, F.lit(prec)) if precedence is None else precedence.when(cond, F.lit(prec))
+        any_kind = any_kind | cond
+    return layer.where((F.col("id_stato") == 3) & any_kind).select(
+        "*", tipo.alias("tipo"), precedence.alias("precedence")
+    )
+
+
 def device_points(t: Tables) -> DataFrame:
     """In-service devices of all typed layers: layer, fid, tipo, precedence, x, y."""
-    parts = []
-    for prec, d in enumerate(R.DEVICE_TYPES):
-        df = getattr(t, d.layer).where(F.col("id_stato") == 3)
-        if d.gtype_id is not None:
-            df = df.where(F.col("gtype_id") == d.gtype_id)
-        if d.id_tipologia is not None:
-            df = df.where(F.col("id_tipologia") == d.id_tipologia)
-        parts.append(
-            df.select(
-                F.lit(d.layer).alias("layer"),
-                "fid",
-                F.lit(d.tipo).alias("tipo"),
-                F.lit(prec).alias("precedence"),
-                "x",
-                "y",
-            )
+    out = None
+    for name in dict.fromkeys(d.layer for d in R.DEVICE_TYPES):
+        part = typed_layer(getattr(t, name), name).select(
+            F.lit(name).alias("layer"), "fid", "tipo", "precedence", "x", "y"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
