@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatnet.functions.geometry import col, dist, segments
+from heatnet.functions.geometry import col, dist
 
 # Cell edge in metres for tolerance joins (1 cm searches among pipes tens of
 # metres long).  A segment then covers one or two cells, so the replicated
@@ -31,54 +31,55 @@ def cell_of(c: Column, size: float) -> Column:
     return F.floor(c / F.lit(size)).cast("long")
 
 
-def box_cells(xmin: Column, ymin: Column, xmax: Column, ymax: Column, size: float) -> Column:
-    """Array of ``struct<cx, cy>`` of every cell the box touches."""
-    cx0, cx1 = cell_of(xmin, size), cell_of(xmax, size)
-    cy0, cy1 = cell_of(ymin, size), cell_of(ymax, size)
-    return F.flatten(
-        F.transform(
-            F.sequence(cx0, cx1),
-            lambda cx: F.transform(F.sequence(cy0, cy1), lambda cy: F.struct(cx.alias("cx"), cy.alias("cy"))),
-        )
+def explode_box(df: DataFrame, xmin: Column, ymin: Column, xmax: Column, ymax: Column, size: float) -> DataFrame:
+    """One row per input row and grid cell its box touches, as columns ``cx``, ``cy``."""
+    b = df.select(
+        "*",
+        cell_of(xmin, size).alias("_cx0"), cell_of(xmax, size).alias("_cx1"),
+        cell_of(ymin, size).alias("_cy0"), cell_of(ymax, size).alias("_cy1"),
     )
-
-
-def segment_cells(ax: Column, ay: Column, bx: Column, by: Column, eps: float, size: float) -> Column:
-    """Distinct cells touched by the eps-expanded cover of a segment, cut into cell-sized pieces."""
-    length = dist(ax, ay, bx, by)
-    k = F.greatest(F.lit(1), F.ceil(length / F.lit(size)).cast("int"))
-
-    def piece(i: Column) -> Column:
-        t0 = i / k
-        t1 = (i + 1) / k
-        x0 = ax + (bx - ax) * t0
-        x1 = ax + (bx - ax) * t1
-        y0 = ay + (by - ay) * t0
-        y1 = ay + (by - ay) * t1
-        return box_cells(
-            F.least(x0, x1) - eps, F.least(y0, y1) - eps, F.greatest(x0, x1) + eps, F.greatest(y0, y1) + eps, size
-        )
-
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), k - 1), piece)))
+    xs = b.select("*", F.explode(F.sequence("_cx0", "_cx1")).alias("cx"))
+    return xs.select("*", F.explode(F.sequence("_cy0", "_cy1")).alias("cy")).drop("_cx0", "_cx1", "_cy0", "_cy1")
 
 
 def explode_segments(df: DataFrame, pts: str, keys: list[str], eps: float, size: float) -> DataFrame:
-    """One row per (keys, segment, cell): seg (1-based), ax, ay, bx, by, cx, cy."""
-    seg = (
-        df.select(*keys, F.posexplode(segments(pts)).alias("pos", "s"))
-        .select(
-            *keys,
-            (F.col("pos") + 1).alias("seg"),
-            F.col("s.a.x").alias("ax"),
-            F.col("s.a.y").alias("ay"),
-            F.col("s.b.x").alias("bx"),
-            F.col("s.b.y").alias("by"),
-        )
+    """One row per (keys, segment, cell): seg (1-based), ax, ay, bx, by, cx, cy.
+
+    Built with generators only (``posexplode`` / ``explode`` of ``sequence``),
+    which run inside whole-stage code generation: the segment index, then the
+    cell-sized pieces of the segment, then the cells of each piece's
+    eps-expanded box.  Adjacent pieces of one long segment may share a cell,
+    which repeats a candidate but never loses one.
+    """
+    n = F.size(F.col(pts))
+    seg = df.where(n >= 2).select(*keys, pts, F.explode(F.sequence(F.lit(1), n - 1)).alias("seg")).select(
+        *keys,
+        "seg",
+        F.element_at(pts, F.col("seg"))["x"].alias("ax"),
+        F.element_at(pts, F.col("seg"))["y"].alias("ay"),
+        F.element_at(pts, F.col("seg") + 1)["x"].alias("bx"),
+        F.element_at(pts, F.col("seg") + 1)["y"].alias("by"),
+    )
+    length = dist(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
+    k = F.greatest(F.lit(1), F.ceil(length / F.lit(size)).cast("int"))
+    pieces = seg.select("*", F.explode(F.sequence(F.lit(0), k - 1)).alias("_i"), k.alias("_k"))
+    t0 = F.col("_i") / F.col("_k")
+    t1 = (F.col("_i") + 1) / F.col("_k")
+    x0 = F.col("ax") + (F.col("bx") - F.col("ax")) * t0
+    x1 = F.col("ax") + (F.col("bx") - F.col("ax")) * t1
+    y0 = F.col("ay") + (F.col("by") - F.col("ay")) * t0
+    y1 = F.col("ay") + (F.col("by") - F.col("ay")) * t1
+    boxes = pieces.select(
+        *keys, "seg", "ax", "ay", "bx", "by",
+        cell_of(F.least(x0, x1) - eps, size).alias("_cx0"),
+        cell_of(F.greatest(x0, x1) + eps, size).alias("_cx1"),
+        cell_of(F.least(y0, y1) - eps, size).alias("_cy0"),
+        cell_of(F.greatest(y0, y1) + eps, size).alias("_cy1"),
+    )
+    xs = boxes.select("*", F.explode(F.sequence("_cx0", "_cx1")).alias("cx"))
+    return xs.select(
+        *keys, "seg", "ax", "ay", "bx", "by", "cx", F.explode(F.sequence("_cy0", "_cy1")).alias("cy")
     )
-    return seg.select(
-        "*",
-        F.explode(segment_cells(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"), eps, size)).alias("c"),
-    ).select(*keys, "seg", "ax", "ay", "bx", "by", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy"))
 
 
 def with_cell(df: DataFrame, x: str, y: str, size: float) -> DataFrame:
@@ -88,10 +89,7 @@ def with_cell(df: DataFrame, x: str, y: str, size: float) -> DataFrame:
 def explode_radius(df: DataFrame, x: str, y: str, radius: Column | str, size: float) -> DataFrame:
     """One row per cell of the square box of ``radius`` around each point."""
     r = col(radius)
-    return df.select(
-        "*",
-        F.explode(box_cells(F.col(x) - r, F.col(y) - r, F.col(x) + r, F.col(y) + r, size)).alias("c"),
-    ).select("*", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")).drop("c")
+    return explode_box(df, F.col(x) - r, F.col(y) - r, F.col(x) + r, F.col(y) + r, size)
 
 
 def points_within(
@@ -111,12 +109,7 @@ def points_within(
     sides must not clash; the result carries ``d`` (the distance).
     """
     lcell = with_cell(left, lx, ly, size)
-    rcell = right.select(
-        "*",
-        F.explode(
-            box_cells(F.col(rx) - eps, F.col(ry) - eps, F.col(rx) + eps, F.col(ry) + eps, size)
-        ).alias("c"),
-    ).select("*", F.col("c.cx").alias("cx"), F.col("c.cy").alias("cy")).drop("c")
+    rcell = explode_box(right, F.col(rx) - eps, F.col(ry) - eps, F.col(rx) + eps, F.col(ry) + eps, size)
     joined = lcell.join(rcell, ["cx", "cy"]).drop("cx", "cy")
     d = dist(F.col(lx), F.col(ly), F.col(rx), F.col(ry))
     return joined.withColumn("d", d).where(F.col("d") <= eps)
