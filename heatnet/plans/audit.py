@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatnet import registry as R
+from heatnet.operators.skew import salted_join
 from heatnet.operators.spatial import SEARCH_CELL, points_within
 from heatnet.plans.failure import Answers
 from heatnet.plans.network import (
@@ -195,7 +196,8 @@ def arc_failure_impact(z: Zones) -> DataFrame:
     zsubs = zone_nodes(z).where(F.col("tipo_nodo") == R.SUBSTATION).groupBy("zone").agg(
         F.countDistinct("id_nodo").alias("substations_cut")
     )
-    zone_rows = zoned.select("id_elemento", "piece", "zone").join(per_zone, "zone").join(zsubs, "zone", "left")
+    per_zone = per_zone.join(zsubs, "zone", "left")
+    zone_rows = salted_join(zoned.select("id_elemento", "piece", "zone"), per_zone, ["zone"], ["id_elemento", "piece"])
     lone = arcs.where(F.col("zone").isNull()).select(
         "id_elemento", "piece", F.explode(F.array_distinct(F.array("da_nodo", "a_nodo"))).alias("id_nodo")
     ).join(nodes, "id_nodo")

@@ -33,6 +33,7 @@ from heatnet.functions.geometry import point_line_distance, point_segment_distan
 from heatnet.functions.reproject import CONVERTIBLE_SRS, from_network, metres_per_unit, to_network
 from heatnet.functions.text import known_srs, normalise_srs
 from heatnet.operators.components import connected_components
+from heatnet.operators.skew import salted_join
 from heatnet.operators.spatial import SEARCH_CELL, explode_radius, explode_segments, with_cell
 from heatnet.plans.network import Network
 from heatnet.plans.store import materialize
@@ -234,7 +235,7 @@ def trace_requests(hits: DataFrame, flips: DataFrame, z: Zones) -> DataFrame:
     # Requests that change nothing: the stored zone of the hit arc.
     plain = hit.join(changed, "req_id", "left_anti").join(z.arc_zone, "id_arco")
     plain_zone = plain.where(F.col("zone").isNotNull()).select("req_id", "zone")
-    plain_rows = plain_zone.join(z.arc_zone, "zone").select("req_id", "id_arco")
+    plain_rows = salted_join(z.arc_zone, plain_zone, ["zone"], ["id_arco"]).select("req_id", "id_arco")
     plain_rows = plain_rows.unionByName(plain.select("req_id", "id_arco"))
 
     # Requests that open valves or add barriers.
@@ -260,7 +261,7 @@ def trace_requests(hits: DataFrame, flips: DataFrame, z: Zones) -> DataFrame:
     cc = connected_components(zone_edges, verts, groups=["req_id"])
     seed_labels = seeds.join(cc, ["req_id", "v"]).select("req_id", "label").distinct()
     region = cc.join(seed_labels, ["req_id", "label"]).select("req_id", "v")
-    by_zone = region.join(z.arc_zone.withColumnRenamed("zone", "v"), "v").select("req_id", "id_arco")
+    by_zone = salted_join(z.arc_zone.withColumnRenamed("zone", "v"), region, ["v"], ["id_arco"]).select("req_id", "id_arco")
     by_node = region.join(he.withColumnRenamed("node", "v"), "v").select("req_id", "id_arco")
     region_arcs = by_zone.unionByName(by_node).unionByName(mod_hit).distinct()
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from heatnet import registry as R
 from heatnet.operators.components import connected_components
+from heatnet.operators.skew import salted_join
 from heatnet.plans.network import Network, network_for
 from heatnet.plans.store import materialize
 
@@ -58,11 +59,9 @@ class Zones:
         """Arcs with zone id, zone coordinates and zone size."""
         nodes = self.network.nodes.select(F.col("id_nodo").alias("zone"), F.col("x").alias("zone_x"), F.col("y").alias("zone_y"))
         sizes = self.arc_zone.where(F.col("zone").isNotNull()).groupBy("zone").agg(F.count(F.lit(1)).alias("zone_arcs"))
-        return (
-            self.network.arcs.join(self.arc_zone, "id_arco")
-            .join(nodes, "zone", "left")
-            .join(sizes, "zone", "left")
-        )
+        per_zone = nodes.join(sizes, "zone")
+        arcs = self.network.arcs.join(self.arc_zone, "id_arco")
+        return salted_join(arcs, per_zone, ["zone"], ["id_arco"], how="left")
 
 
 def label_zones(net: Network, on_round=None, start=None, start_round: int = 0) -> tuple[DataFrame, DataFrame]:

@@ -205,3 +205,24 @@ def test_trace_depth_matches_arc_search(spark, small_dir, net):
             assert got[(req, k[0], k[1])] == depth[k], (req, k)
             checked += 1
     assert checked > 0
+
+
+def test_arc_failure_impact_matches_zone_contents(spark, small_dir, net):
+    arcs, coords = net
+    zone = {(r["id_elemento"], r["piece"]): (r["zone_x"], r["zone_y"]) for r in api.isolation_zones(spark, small_dir).collect()}
+    members = defaultdict(list)
+    for a in arcs:
+        z = zone[(a["id_elemento"], a["piece"])]
+        if z[0] is not None:
+            members[z].append(a)
+    got = {(r["id_elemento"], r["piece"]): r for r in api.arc_failure_impact(spark, small_dir).collect()}
+    assert len(got) == len(arcs)
+    for a in arcs:
+        key = (a["id_elemento"], a["piece"])
+        z = zone[key]
+        cut = members[z] if z[0] is not None else [a]
+        subs = {n for c in cut for n in (c["da_nodo"], c["a_nodo"]) if coords[n][2] == R.SUBSTATION}
+        r = got[key]
+        assert (r["arcs_cut"], r["pipes_cut"], r["substations_cut"]) == (
+            len(cut), len({c["id_elemento"] for c in cut}), len(subs)
+        ), key
