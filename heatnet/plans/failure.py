@@ -30,7 +30,13 @@ from pyspark.sql import functions as F
 
 from heatnet import registry as R
 from heatnet.functions.geometry import point_line_distance, point_segment_distance, dist
-from heatnet.functions.reproject import CONVERTIBLE_SRS, from_network, metres_per_unit, to_network
+from heatnet.functions.reproject import (
+    CONVERTIBLE_SRS,
+    line_from_network,
+    metres_per_unit,
+    point_from_network,
+    to_network,
+)
 from heatnet.functions.text import known_srs, normalise_srs
 from heatnet.operators.components import connected_components
 from heatnet.operators.skew import salted_join
@@ -125,13 +131,13 @@ def nearest_arcs(accepted: DataFrame, net: Network) -> DataFrame:
     ).select("req_id", "id_arco").distinct()
     scored = cand.join(req.select("req_id", "x", "y", "srs", "distance"), "req_id").join(arcs, "id_arco")
 
-    def exact(part: DataFrame, code: str) -> DataFrame:
-        line = F.transform("pts", lambda p: from_network(p["x"], p["y"], code))
-        return part.withColumn("dist", point_line_distance(F.col("x"), F.col("y"), line)).where(
-            F.col("dist") < F.col("distance")
-        ).select("req_id", "id_arco", "id_elemento", "piece", "dist")
-
-    best = _by_srs(scored, exact)
+    # The exact distance is taken in each request's own system; the per-row
+    # CASE over systems keeps this one pass over the candidates (a union of
+    # per-system branches would re-run the candidate join once per branch).
+    line = line_from_network(F.col("pts"), F.col("srs"))
+    best = scored.withColumn("dist", point_line_distance(F.col("x"), F.col("y"), line)).where(
+        F.col("dist") < F.col("distance")
+    ).select("req_id", "id_arco", "id_elemento", "piece", "dist")
     w = Window.partitionBy("req_id").orderBy("dist", "id_elemento", "piece")
     return (
         best.withColumn("rk", F.row_number().over(w))
@@ -157,12 +163,9 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame) -> DataFrame:
     cells = explode_radius(_by_srs(points, to_metres), "nx", "ny", "r", SEARCH_CELL)
     cand = cells.join(n, ["cx", "cy"]).where(dist(F.col("nx"), F.col("ny"), F.col("x"), F.col("y")) < F.col("r"))
 
-    def exact(part: DataFrame, code: str) -> DataFrame:
-        c = part.withColumn("q", from_network(F.col("x"), F.col("y"), code))
-        c = c.withColumn("dist", dist(F.col("px"), F.col("py"), F.col("q.x"), F.col("q.y")))
-        return c.where(F.col("dist") < F.col("distance")).select("req_id", "k", "id_nodo", "x", "y", "dist")
-
-    best = _by_srs(cand, exact)
+    q = point_from_network(F.col("x"), F.col("y"), F.col("srs"))
+    best = cand.withColumn("q", q).withColumn("dist", dist(F.col("px"), F.col("py"), F.col("q.x"), F.col("q.y")))
+    best = best.where(F.col("dist") < F.col("distance")).select("req_id", "k", "id_nodo", "x", "y", "dist")
     w = Window.partitionBy("req_id", "k").orderBy("dist", "x", "y")
     return best.withColumn("rk", F.row_number().over(w)).where("rk = 1").select(
         "req_id", "k", "id_nodo", "x", "y", "dist"
