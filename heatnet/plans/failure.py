@@ -206,7 +206,7 @@ class Answers:
     network: Network
 
 
-def _flips(opened: DataFrame, added: DataFrame, nodes: DataFrame) -> DataFrame:
+def barrier_flips(opened: DataFrame, added: DataFrame, nodes: DataFrame) -> DataFrame:
     """Nodes whose open state a request changes: opened valves and added barriers on open types."""
     x = opened.where(~is_open_type(F.col("tipo_nodo"))).select("req_id", "id_nodo", F.lit("x").alias("kind"))
     i = (
@@ -359,7 +359,7 @@ def answer_requests(requests: DataFrame, z: Zones, materialise: bool = True) ->
         hits = materialize(hits, "hits")
         opened = materialize(opened, "opened")
         added = materialize(added, "added")
-    flips = _flips(opened, added, net.nodes)
+    flips = barrier_flips(opened, added, net.nodes)
     if materialise:
         flips = materialize(flips, "flips")
     rows = trace_requests(hits, flips, z)
