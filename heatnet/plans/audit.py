@@ -108,6 +108,42 @@ def node_degree_histogram(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("tipo_nodo", "degree").agg(F.count(F.lit(1)).alias("nodes"))
 
 
+ERP_MATCH_AUDIT_SQL = """
+WITH dev AS (
+    SELECT 'isolation_devices' AS layer, codice_sap, 'valve' AS erp FROM isolation_devices
+    WHERE id_stato = 3 AND codice_sap IS NOT NULL
+    UNION ALL
+    SELECT 'network_components', codice_sap, 'valve' FROM network_components
+    WHERE id_stato = 3 AND codice_sap IS NOT NULL
+    UNION ALL
+    SELECT 'service_points', codice_sap, 'service' FROM service_points
+    WHERE id_stato = 3 AND codice_sap IS NOT NULL
+), erp AS (
+    SELECT DISTINCT 'valve' AS erp, sap_id FROM erp_valve_records
+    UNION
+    SELECT DISTINCT 'service', sap_id FROM erp_service_records
+), judged AS (
+    SELECT d.layer, CASE
+        WHEN EXISTS (SELECT 1 FROM erp e WHERE e.erp = d.erp AND e.sap_id = d.codice_sap) THEN 'exact'
+        WHEN EXISTS (SELECT 1 FROM erp e WHERE e.erp = d.erp AND upper(trim(e.sap_id)) = upper(trim(d.codice_sap)))
+            THEN 'loose'
+        ELSE 'none' END AS outcome
+    FROM dev d
+)
+SELECT layer, outcome, count(*) AS cnt FROM judged GROUP BY layer, outcome
+UNION ALL
+SELECT 'erp_valve_records', 'orphan_erp', count(*)
+FROM (SELECT DISTINCT sap_id FROM erp_valve_records) e
+WHERE sap_id NOT IN (
+    SELECT codice_sap FROM isolation_devices WHERE codice_sap IS NOT NULL
+    UNION SELECT codice_sap FROM network_components WHERE codice_sap IS NOT NULL)
+UNION ALL
+SELECT 'erp_service_records', 'orphan_erp', count(*)
+FROM (SELECT DISTINCT sap_id FROM erp_service_records) e
+WHERE sap_id NOT IN (SELECT codice_sap FROM service_points WHERE codice_sap IS NOT NULL)
+"""
+
+
 def erp_match_audit(t: Tables) -> DataFrame:
     """Per layer: devices whose asset code matches ERP rows exactly, loosely, or not at all; orphan ERP codes."""
     def norm(c):

@@ -164,6 +164,18 @@ def report_histograms(exports: DataFrame, t: Tables) -> DataFrame:
     return keyed.groupBy("export_id", "section", "label").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+REPORT_CLASSES_SQL = """
+SELECT 'isolation_devices' AS layer, fid, 'fcl_h_isolation_device_' || CAST(id_tipologia AS VARCHAR) AS id_classe
+FROM isolation_devices WHERE id_stato = 3
+UNION ALL
+SELECT 'network_components', fid, 'fcl_h_component_' || CAST(gtype_id AS VARCHAR)
+FROM network_components WHERE id_stato = 3
+UNION ALL
+SELECT 'installations', fid, 'fcl_h_installation_' || CAST(gtype_id AS VARCHAR)
+FROM installations WHERE id_stato = 3
+"""
+
+
 def report_classes(t: Tables) -> DataFrame:
     """Asset class code of every in-service device that a component report can list."""
     iso = t.isolation_devices.where(F.col("id_stato") == 3).select(

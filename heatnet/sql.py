@@ -5,9 +5,11 @@ beside the plan it describes; the tests compare the Spark query of the same
 name with it.
 """
 
+from heatnet.plans.audit import ERP_MATCH_AUDIT_SQL
 from heatnet.plans.failure import REQUEST_STATUS_SQL
 from heatnet.plans.features import CHAMBER_VALVE_COUNT_SQL, UNITS_PER_SAP_SQL
 from heatnet.plans.network import BREAK_POINTS_SQL, DEVICE_POINTS_SQL, SECTION_ENDPOINTS_SQL, TRACED_SECTIONS_SQL
+from heatnet.plans.reports import REPORT_CLASSES_SQL
 
 ORACLES: dict[str, str] = {
     "scan_sections": TRACED_SECTIONS_SQL,
@@ -17,4 +19,6 @@ ORACLES: dict[str, str] = {
     "chamber_valve_count": CHAMBER_VALVE_COUNT_SQL,
     "units_per_sap": UNITS_PER_SAP_SQL,
     "request_cleaning": REQUEST_STATUS_SQL,
+    "report_classes": REPORT_CLASSES_SQL,
+    "erp_match_audit": ERP_MATCH_AUDIT_SQL,
 }

@@ -15,7 +15,7 @@ def test_query_matches_reference_sql(spark, small_dir, name):
     same_rows(getattr(api, name)(spark, small_dir), expected)
 
 
-@pytest.mark.parametrize("name", ["scan_sections", "break_points", "request_cleaning", "units_per_sap"])
+@pytest.mark.parametrize("name", ["scan_sections", "break_points", "request_cleaning", "units_per_sap", "erp_match_audit"])
 def test_odd_tables_match_reference_sql(spark, data_root, name):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
