@@ -226,3 +226,25 @@ def test_arc_failure_impact_matches_zone_contents(spark, small_dir, net):
         assert (r["arcs_cut"], r["pipes_cut"], r["substations_cut"]) == (
             len(cut), len({c["id_elemento"] for c in cut}), len(subs)
         ), key
+
+
+def test_isolated_pairs_equal_trace_rows(spark, small_dir):
+    isolated = {r["req_id"] for r in api.trace_seed(spark, small_dir).collect() if r["seed_class"] == "isolated"}
+    trace = {tuple(r) for r in api.failure_trace(spark, small_dir).collect() if r["req_id"] in isolated}
+    pairs = {tuple(r) for r in api.trace_isolated_pair(spark, small_dir).collect()}
+    assert pairs == trace
+
+
+def test_trace_limit_keeps_nearest_rows(spark, small_dir):
+    depth = defaultdict(list)
+    for r in api.trace_depth(spark, small_dir).collect():
+        depth[r["req_id"]].append((r["depth"], r["id_elemento"], r["piece"]))
+    got = defaultdict(set)
+    flags = {}
+    for r in api.trace_limit(spark, small_dir).collect():
+        got[r["req_id"]].add((r["depth"], r["id_elemento"], r["piece"]))
+        flags[r["req_id"]] = r["truncated"]
+    for req, rows in depth.items():
+        rows.sort()
+        assert got[req] == set(rows[:1000])
+        assert flags[req] == (len(rows) > 1000)
