@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatnet.llm import decontamination, exact_dedup, packing, simhash
+from heatnet.llm import archive, decontamination, exact_dedup, language, packing, sharding, simhash
+from heatnet.session import scratch_path
+
+SHARD_BYTES = 64 << 20
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -32,3 +35,23 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the share of it that lies in benchmark passages."""
     found = decontamination.contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
     return found.drop(decontamination.ROW_KEY)
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's record, written to an archive and read back."""
+    path = scratch_path(spark, "archive")
+    archive.write_archive(_table(spark, base, "pages"), path)
+    return archive.records(archive.read_archive(spark, path))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language, learned from the three quarters of them that are not held out."""
+    docs = _table(spark, base, "documents")
+    apart = language.held_out(F.col("doc_id"))
+    found = language.identify(docs, language.fit(docs.where(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's shard, none over 64 MiB of text but for single documents."""
+    return sharding.assign_shards(_table(spark, base, "documents"), SHARD_BYTES).drop(sharding.ROW_KEY)
