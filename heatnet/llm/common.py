@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatnet.plans.store import materialize
@@ -54,3 +54,8 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     if dropped.count() <= BROADCAST_ROWS:
         dropped = F.broadcast(dropped)
     return docs.join(dropped, ROW_KEY, "left_anti").drop(ROW_KEY)
+
+
+def held_out(doc_id: Column, parts: int, part: int = 2) -> Column:
+    """Whether a document is kept from training: one of ``parts`` by its id's checksum; a null id counts as empty."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts == part

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatnet.llm import archive, decontamination, exact_dedup, language, packing, sharding, simhash
+from heatnet.llm import archive, decontamination, exact_dedup, language, line_dedup, packing, secret_scan, sharding, simhash, suffix_tree
+from heatnet.llm.common import ROW_KEY, held_out
 from heatnet.session import scratch_path
 
 SHARD_BYTES = 64 << 20
@@ -34,7 +35,7 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the share of it that lies in benchmark passages."""
     found = decontamination.contamination(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
-    return found.drop(decontamination.ROW_KEY)
+    return found.drop(ROW_KEY)
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -47,11 +48,27 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Every document's language, learned from the three quarters of them that are not held out."""
     docs = _table(spark, base, "documents")
-    apart = language.held_out(F.col("doc_id"))
+    apart = held_out(F.col("doc_id"), 4)
     found = language.identify(docs, language.fit(docs.where(~apart)))
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Every document's shard, none over 64 MiB of text but for single documents."""
-    return sharding.assign_shards(_table(spark, base, "documents"), SHARD_BYTES).drop(sharding.ROW_KEY)
+    return sharding.assign_shards(_table(spark, base, "documents"), SHARD_BYTES).drop(ROW_KEY)
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with the places of its secrets, those of known and those of learned formats."""
+    return secret_scan.find_secrets(_table(spark, base, "documents")).drop(ROW_KEY)
+
+
+def document_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's log probability under a model of the six sevenths of them that are not held out."""
+    docs = _table(spark, base, "documents")
+    return suffix_tree.score_documents(docs, held_out(F.col("doc_id"), 7)).drop(ROW_KEY)
+
+
+def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every document less the lines that stand, up to one edit, earlier in the corpus."""
+    return line_dedup.repeated_lines(_table(spark, base, "documents"))
