@@ -22,12 +22,13 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_LOWER_ASCII).split() if text else []
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds at most about ``max_bytes`` in each (one value may exceed it)."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * max_bytes / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+            pa.default_memory_pool().release_unused()
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
