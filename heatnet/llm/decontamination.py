@@ -32,7 +32,7 @@ from heatnet.llm.common import ROW_KEY, slices, with_row_key, without_rows
 from heatnet.plans.store import materialize
 
 BLOCK_WORDS = 2_000_000
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
 INDEX = (
     f"keys array<long>, doc_ids array<long>, n_words array<int>, "
     "terms array<int>, counts array<int>, positions array<int>"

@@ -35,6 +35,7 @@ from heatnet.plans.store import materialize
 
 GROUP_PIECES = 20_000
 CACHED_WORDS = 400_000
+CACHED_STRETCHES = 100_000
 PIECES = f"{ROW_KEY} long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -54,7 +55,7 @@ class WordIds(dict):
         self.spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_STRETCHES:
             self.clear()
             self[""] = b""
         if plain := self.PLAIN.fullmatch(stretch):
