@@ -178,7 +178,10 @@ def export_report_job(spark: SparkSession, base: str) -> DataFrame:
     folder = run_export_reports(spark, base, scratch_path(spark, "exports"))
     parts = []
     for kind in ("substations", "components", "raw"):
-        df = spark.read.text(f"{folder}/{kind}").groupBy("export_id").agg(F.count(F.lit(1)).alias("lines"))
+        lines = spark.read.text(f"{folder}/{kind}")
+        if "export_id" not in lines.columns:  # no export asked for this kind of report
+            lines = lines.withColumn("export_id", F.lit(None).cast("long")).where(F.lit(False))
+        df = lines.groupBy("export_id").agg(F.count(F.lit(1)).alias("lines"))
         parts.append(df.select(F.col("export_id").cast("long"), F.lit(kind).alias("report"), "lines"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

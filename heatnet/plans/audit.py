@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatnet.functions.dates import utc_day
+
 from heatnet import registry as R
 from heatnet.operators.skew import salted_join
 from heatnet.operators.spatial import SEARCH_CELL, points_within
@@ -252,6 +254,9 @@ def valve_criticality(z: Zones, t: Tables, k: int = 100) -> DataFrame:
     per = zn.join(impact, "zone").groupBy("id_nodo", "id_elemento", "x", "y").agg(
         F.countDistinct("zone").alias("zones"), F.sum("customers").alias("customers")
     )
+    # valves that close no zone are ranked too, with no customers
+    valves = z.network.nodes.where(F.col("tipo_nodo").isin(*R.CLOSING_VALVES)).select("id_nodo", "id_elemento", "x", "y")
+    per = valves.join(per.select("id_nodo", "zones", "customers"), "id_nodo", "left").fillna(0, ["zones", "customers"])
     top = per.orderBy(F.desc("customers"), "x", "y").limit(k)
     w = Window.orderBy(F.desc("customers"), "x", "y")
     return top.select(
@@ -281,7 +286,7 @@ def zone_size_quantiles(z: Zones, accuracy: int = 10000) -> DataFrame:
 
 def daily_substations_exposed_approx(a: Answers, rsd: float = 0.01) -> DataFrame:
     """Per day: approximate distinct substation nodes in the traces of that day's accepted requests."""
-    acc = a.cleaned.where(F.col("status") == "ok").select("req_id", F.to_date("requested_at").alias("day"))
+    acc = a.cleaned.where(F.col("status") == "ok").select("req_id", utc_day("requested_at").alias("day"))
     reqs = acc.groupBy("day").agg(F.count(F.lit(1)).alias("requests"))
     nodes = a.network.nodes.where(F.col("tipo_nodo") == R.SUBSTATION).select("id_nodo")
     ends = a.trace.select("req_id", F.explode(F.array("da_nodo", "a_nodo")).alias("id_nodo")).join(nodes, "id_nodo", "left_semi")
@@ -292,7 +297,7 @@ def daily_substations_exposed_approx(a: Answers, rsd: float = 0.01) -> DataFrame
 def request_daily_load(cleaned: DataFrame) -> DataFrame:
     """Distinct requests per UTC day of requested_at, with late and rejected counts."""
     late = (F.col("received_at").cast("double") - F.col("requested_at").cast("double")) > 3600
-    return cleaned.groupBy(F.to_date("requested_at").alias("day")).agg(
+    return cleaned.groupBy(utc_day("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(late.cast("long")).alias("late"),
         F.sum((F.col("status") == "rejected").cast("long")).alias("rejected"),

@@ -241,11 +241,18 @@ def split_sections(sections: DataFrame, pairs: DataFrame) -> DataFrame:
     seg_len = F.element_at("cum", F.col("seg") + 1) - F.element_at("cum", F.col("seg"))
     c = c.withColumn("pos", F.element_at("cum", F.col("seg")) + F.col("t") * seg_len)
     w = Window.partitionBy("fid").orderBy("pos", "x", "y")
-    here = F.struct(F.col("pos").alias("pos"), F.col("x").alias("x"), F.col("y").alias("y"))
+    here = F.struct(
+        "pos", "x", "y", (F.col("pos") - ALONG_LINE).alias("before"), (F.col("pos") + ALONG_LINE).alias("after")
+    )
     start = F.struct(
-        F.lit(0.0).alias("pos"), first_vertex("pts")["x"].alias("x"), first_vertex("pts")["y"].alias("y")
+        F.lit(0.0).alias("pos"), first_vertex("pts")["x"].alias("x"), first_vertex("pts")["y"].alias("y"),
+        F.lit(-1.0).alias("before"), F.lit(-1.0).alias("after"),
+    )
+    # a vertex repeated at the pipe's own ends lies between them, so the ends leave no margin
+    end = F.struct(
+        F.col("length").alias("pos"), last_vertex("pts")["x"].alias("x"), last_vertex("pts")["y"].alias("y"),
+        (F.col("length") + 1).alias("before"), (F.col("length") + 1).alias("after"),
     )
-    end = F.struct(F.col("length").alias("pos"), last_vertex("pts")["x"].alias("x"), last_vertex("pts")["y"].alias("y"))
     c = c.withColumn("prev", F.coalesce(F.lag(here).over(w), start)).withColumn(
         "is_last", F.lead("pos").over(w).isNull()
     )
@@ -256,12 +263,12 @@ def split_sections(sections: DataFrame, pairs: DataFrame) -> DataFrame:
     pieces = c.select("fid", "pts", "n", "cum", F.explode(spans).alias("s"))
 
     def inner(i):
-        return F.struct(F.element_at("cum", i).alias("c"), F.element_at("pts", i).alias("p"))
+        return F.struct(i.alias("i"), F.element_at("cum", i).alias("c"), F.element_at("pts", i).alias("p"))
 
     between = F.transform(
         F.filter(
             F.transform(F.sequence(F.lit(1), F.col("n")), inner),
-            lambda v: (v["c"] > F.col("s.a.pos") + ALONG_LINE) & (v["c"] < F.col("s.b.pos") - ALONG_LINE),
+            lambda v: (v["i"] > 1) & (v["i"] < F.col("n")) & (v["c"] > F.col("s.a.after")) & (v["c"] < F.col("s.b.before")),
         ),
         lambda v: v["p"],
     )

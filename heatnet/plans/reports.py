@@ -51,7 +51,7 @@ def decoded_payloads(exports: DataFrame) -> DataFrame:
     """Exports with the payload decoded and parsed: adds ``elements`` (NULL when unreadable)."""
     text = html_unescape(F.col("payload"))
     parsed = F.from_json(text, ITEMS)
-    readable = F.trim(text).startswith("[") & parsed.isNotNull()
+    readable = text.rlike(r"(?s)^[ \t\r\n]*\[.*\][ \t\r\n]*$") & parsed.isNotNull()
     return exports.withColumn("elements", F.when(readable, parsed))
 
 
@@ -69,7 +69,7 @@ def parse_items(exports: DataFrame) -> DataFrame:
     d = decoded_payloads(exports).where(F.col("elements").isNotNull())
     e = d.select("export_id", "operation", F.posexplode("elements").alias("pos", "element"))
     tail = text_after_last_dot(_key(F.col("element"), "id"))
-    fid = F.when(tail.rlike(r"^-?[0-9]{1,18}$"), tail.cast("long"))
+    fid = F.when(tail.rlike(r"^-?[0-9]+$"), tail.try_cast("long"))
     return e.select(
         "export_id",
         "operation",

@@ -1,8 +1,8 @@
 """Failure requests answered as they arrive, and the daily request load.
 
-The request log is read as a file stream.  Retried requests are identical
-rows, so ``dropDuplicates`` on (req_id, received_at) under a watermark on
-received_at removes them with bounded state; each micro-batch is answered
+The request log is read as a file stream.  A request counts once, whenever its
+retries or the request itself arrive: the stream remembers the ids it has
+seen, one number for each request, and no row is too late.  Each micro-batch is answered
 against the stored network and written to a folder named by its batch id, so
 a batch replayed after a restart overwrites its own output and nothing is
 answered twice.
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatnet.plans import zones as Z
+from heatnet.functions.dates import utc_day
 from heatnet.functions.text import known_srs, normalise_srs
 from heatnet.plans.failure import answer_requests
 from heatnet.plans.network import build_network
-from heatnet.session import scratch_path
+from heatnet.session import exists, scratch_path
 from heatnet.sources.layers import SCHEMAS, load_tables
 
-# Retries of one request arrive well within this delay of each other.
-RETRY_WATERMARK = "2 days"
+TRACE = "req_id long, id_elemento long, piece int, da_tipo string, a_tipo string, seed_class string"
 
 
 def request_stream(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,7 +35,7 @@ def request_stream(spark: SparkSession, base: str, files_per_batch: int = 1) ->
 
 def answer_stream(spark: SparkSession, stream: DataFrame, z: Z.Zones, out_root: str):
     """Start the answering query; returns the StreamingQuery (trigger: all available data)."""
-    unique = stream.withWatermark("received_at", RETRY_WATERMARK).dropDuplicates(["req_id", "received_at"])
+    unique = stream.dropDuplicates(["req_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         a = answer_requests(batch, z)
@@ -61,22 +61,20 @@ def failure_answer_stream(spark: SparkSession, base: str) -> DataFrame:
     z = Z.compute_zones(build_network(load_tables(spark, base)))
     q = answer_stream(spark, request_stream(spark, base), z, out)
     q.awaitTermination()
-    schema = "req_id long, id_elemento long, piece int, da_tipo string, a_tipo string, seed_class string"
-    try:
-        return spark.read.parquet(f"{out}/trace").select("req_id", "id_elemento", "piece", "da_tipo", "a_tipo", "seed_class")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    if not exists(spark, f"{out}/trace"):  # the log held no request
+        return spark.createDataFrame([], TRACE)
+    return spark.read.schema(TRACE).parquet(f"{out}/trace").select("req_id", "id_elemento", "piece", "da_tipo", "a_tipo", "seed_class")
 
 
 def daily_load_stream(stream: DataFrame, out_root: str):
     """Per day of requested_at: distinct requests, late ones (> 1 h) and rejected ones."""
-    unique = stream.withWatermark("received_at", RETRY_WATERMARK).dropDuplicates(["req_id", "received_at"])
+    unique = stream.dropDuplicates(["req_id"])
     c = unique
     srs = normalise_srs(F.col("srs"))
     finite = lambda col: F.col(col).isNotNull() & ~F.isnan(col) & (F.abs(col) != float("inf"))
     rejected = ~(finite("x") & finite("y")) | ~known_srs(srs) | F.col("distance").isNull() | F.isnan("distance") | (F.col("distance") <= 0)
     late = (F.col("received_at").cast("double") - F.col("requested_at").cast("double")) > 3600
-    agg = c.groupBy(F.to_date("requested_at").alias("day")).agg(
+    agg = c.groupBy(utc_day("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(late.cast("long")).alias("late"),
         F.sum(rejected.cast("long")).alias("rejected"),
@@ -101,3 +99,19 @@ def request_daily_load(spark: SparkSession, base: str) -> DataFrame:
     all_batches = spark.read.parquet(f"{out}/daily")
     last = all_batches.agg(F.max("batch")).collect()[0][0]
     return all_batches.where(F.col("batch") == last).drop("batch")
+
+
+def stream_hits_latency(spark: SparkSession, base: str) -> DataFrame:
+    """Per micro-batch of the answering stream: seconds from asking to storing, each request at its first storing."""
+    out = scratch_path(spark, "answer-log")
+    schema = "answer_id long, batch_id long, req_id long, stored_at timestamp"
+    stored = spark.readStream.schema(schema).parquet(f"{base.rstrip('/')}/answer_log*.parquet").where("stored_at IS NOT NULL")
+    log = stored.writeStream.option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start(f"{out}/log")
+    log.awaitTermination()
+    first = spark.read.schema(schema).parquet(f"{out}/log").groupBy("req_id").agg(F.min(F.struct("stored_at", "batch_id")).alias("first"))
+    asked = spark.read.parquet(f"{base}/failure_requests.parquet").groupBy("req_id").agg(F.min("requested_at").alias("requested_at"))
+    delay = (F.unix_micros("first.stored_at") - F.unix_micros("requested_at")) / 1e6
+    each = first.join(asked, "req_id").select("first.batch_id", delay.alias("delay"))
+    return each.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("answers"), F.min("delay").alias("min_delay"), F.avg("delay").alias("avg_delay"), F.max("delay").alias("max_delay")
+    )
