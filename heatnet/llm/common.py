@@ -13,6 +13,7 @@ from heatnet.plans.store import materialize
 
 ROW_KEY = "__row_key"
 BROADCAST_ROWS = 1_000_000
+BATCH_BYTES = 8 << 20
 
 _LOWER_ASCII = bytes.maketrans(bytes(range(0x41, 0x5B)), bytes(range(0x61, 0x7B)))
 
@@ -22,10 +23,10 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_LOWER_ASCII).split() if text else []
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that ``column`` holds at most about ``max_bytes`` in each (one value may exceed it)."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut evenly so that ``column`` holds about ``max_bytes`` at most in each (one value may exceed it)."""
     for batch in batches:
-        rows = max(1, int(batch.num_rows * max_bytes / max(1, batch.column(column).nbytes)))
+        rows = max(1, -(-batch.num_rows // max(1, round(batch.column(column).nbytes / max_bytes))))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
             pa.default_memory_pool().release_unused()
@@ -45,6 +46,22 @@ def with_row_key(docs: DataFrame) -> DataFrame:
         return with_row_key(materialize(docs, "rows"))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, which functions on Arrow batches then get about ``BATCH_BYTES`` at a time.
+
+    Spark's own limit of 64 MB, twice over while a batch grows, in every
+    running task takes much of a small executor.  The limit is lowered for the
+    session, as Spark reads it when the rows are computed.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows
+
+
+def text_rows(docs: DataFrame) -> DataFrame:
+    """Row key, ``doc_id`` and text of ``docs`` (from ``with_row_key``), in small batches."""
+    return in_small_batches(docs.select(ROW_KEY, F.col("doc_id").cast("long"), F.col("text").cast("string")))
+
+
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` (from ``with_row_key``) less the rows whose keys are in ``dropped``.
 

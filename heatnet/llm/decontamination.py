@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatnet.llm.common import ROW_KEY, slices, with_row_key, without_rows
+from heatnet.llm.common import ROW_KEY, slices, text_rows, with_row_key, without_rows
 from heatnet.plans.store import materialize
 
 BLOCK_WORDS = 2_000_000
@@ -72,8 +72,7 @@ def build_index(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
                 names=["keys", "doc_ids", "n_words", "terms", "counts", "positions"],
             )
 
-    rows = docs.select(ROW_KEY, F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return materialize(rows.mapInArrow(run, INDEX), "positional-index")
+    return materialize(text_rows(docs).mapInArrow(run, INDEX), "positional-index")
 
 
 def _frequencies(index: DataFrame, size: int) -> np.ndarray:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatnet.llm.common import ROW_KEY, slices, with_row_key, without_rows
+from heatnet.llm.common import ROW_KEY, in_small_batches, slices, text_rows, with_row_key, without_rows
 
 UNDETERMINED = "und"
 HASH_BITS = 16
@@ -86,7 +86,7 @@ def fit(docs: DataFrame, language: str = "lang") -> Model:
             )
 
     rows = docs.select(F.col(language).cast("string").alias("language"), F.col("text").cast("string")).dropna()
-    counted = rows.mapInArrow(run, "language string, code int, n long").groupBy("language", "code").agg(F.sum("n").alias("n"))
+    counted = in_small_batches(rows).mapInArrow(run, "language string, code int, n long").groupBy("language", "code").agg(F.sum("n").alias("n"))
     table = counted.toPandas()
     languages = sorted(table["language"].unique())
     counts = np.full((len(languages), 1 << HASH_BITS), 0.5)
@@ -143,8 +143,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 names=[ROW_KEY, "doc_id", "lang_pred", "score", "ambiguous"],
             )
 
-    rows = with_row_key(docs).select(ROW_KEY, F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, f"{ROW_KEY} long, doc_id long, lang_pred string, score double, ambiguous boolean")
+    return text_rows(with_row_key(docs)).mapInArrow(run, f"{ROW_KEY} long, doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
 def in_known_language(docs: DataFrame, model: Model) -> DataFrame:

@@ -18,24 +18,25 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from heatnet.llm.common import ROW_KEY, slices, with_row_key
+from heatnet.llm.common import ROW_KEY, slices, text_rows, with_row_key
 from heatnet.plans.store import materialize
 
 GROUP_PIECES = 20_000
-CACHED_WORDS = 400_000
-CACHED_STRETCHES = 100_000
+CACHED_WORDS = 300_000
+CACHED_STRETCHES = 200_000
 PIECES = f"{ROW_KEY} long, doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -56,8 +57,7 @@ class WordIds(dict):
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) > CACHED_STRETCHES:
-            self.clear()
-            self[""] = b""
+            self.forget_stretches()
         if plain := self.PLAIN.fullmatch(stretch):
             ids = self._word(plain[1].lower()) + (self[plain[2]] if plain[1] else b"")
         else:
@@ -65,6 +65,10 @@ class WordIds(dict):
         self[stretch] = ids
         return ids
 
+    def forget_stretches(self) -> None:
+        self.clear()
+        self[""] = b""
+
     def _word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
@@ -79,7 +83,13 @@ class WordIds(dict):
 
 
 def _bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    """The ids of ``tokenizer``; a worker keeps them from one task to the next, with the words it has met."""
+    return WordIds(Tokenizer.from_str(tokenizer))
 
 
 def pieces(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 1) -> DataFrame:
@@ -87,7 +97,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 1) -
     end = _bytes([end_id])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordIds(Tokenizer.from_str(tokenizer))
+        ids_of = _word_ids(tokenizer)
         for batch in slices(batches):
             rows = []
             for key, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -100,9 +110,9 @@ def pieces(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 1) -
                 + [(n, pa.int64()) for n in ("start", "length", "ids_crc32")]
             )
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        ids_of.forget_stretches()
 
-    rows = with_row_key(docs).select(ROW_KEY, F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, PIECES)
+    return text_rows(with_row_key(docs)).mapInArrow(run, PIECES)
 
 
 def best_two_fit(lengths: list[int], size: int) -> tuple[list[int], list[int]]:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatnet.llm.common import ROW_KEY, slices, with_row_key
+from heatnet.llm.common import ROW_KEY, slices, text_rows, with_row_key
 from heatnet.plans.store import materialize
 
 KINDS = ("assign", "access", "hex", "format")
@@ -208,8 +208,7 @@ def scan(docs: DataFrame) -> DataFrame:
                 names=[ROW_KEY, "doc_id", "spans", "credentials", "others"],
             )
 
-    rows = with_row_key(docs).select(ROW_KEY, F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, SCANNED)
+    return text_rows(with_row_key(docs)).mapInArrow(run, SCANNED)
 
 
 def learn_formats(scanned: DataFrame) -> Formats:

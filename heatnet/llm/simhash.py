@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatnet.llm.common import ROW_KEY, lower_words, slices, with_row_key, without_rows
+from heatnet.llm.common import ROW_KEY, lower_words, slices, text_rows, with_row_key, without_rows
 from heatnet.operators.components import connected_components
 from heatnet.plans.store import materialize
 
@@ -71,8 +71,7 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
                 names=[ROW_KEY, "doc_id", "fingerprint"],
             )
 
-    rows = with_row_key(docs).select(ROW_KEY, F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, f"{ROW_KEY} long, doc_id long, fingerprint long")
+    return text_rows(with_row_key(docs)).mapInArrow(run, f"{ROW_KEY} long, doc_id long, fingerprint long")
 
 
 def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
