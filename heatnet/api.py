@@ -125,6 +125,11 @@ def zone_valves(spark: SparkSession, base: str) -> DataFrame:
     return zones.zone_valves(_z(spark, base))
 
 
+def zone_boundary_valves(spark: SparkSession, base: str) -> DataFrame:
+    """The devices to close for each zone, in order, with the ERP codes of their valves."""
+    return zones.zone_boundary_valves(_z(spark, base), _t(spark, base))
+
+
 def zone_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles and exact maximum of zone sizes."""
     return audit.zone_size_quantiles(_z(spark, base))

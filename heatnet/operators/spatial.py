@@ -23,7 +23,7 @@ from heatnet.functions.geometry import col, dist
 # metres long).  A segment then covers one or two cells, so the replicated
 # side stays small, and a cell still holds only a handful of segments.
 TOLERANCE_CELL = 32.0
-# Cell edge in metres for nearest-object searches with radii of metres to tens of metres.
+# Smallest cell edge in metres for nearest-object searches.
 SEARCH_CELL = 8.0
 
 
@@ -92,6 +92,22 @@ def explode_radius(df: DataFrame, x: str, y: str, radius: Column | str, size: fl
     return explode_box(df, F.col(x) - r, F.col(y) - r, F.col(x) + r, F.col(y) + r, size)
 
 
+def search_level(radius: Column | str) -> Column:
+    """The grid level of a search: the first whose cells are as wide as its radius, so its box covers at most nine."""
+    return F.greatest(F.lit(0), F.ceil(F.log2(col(radius) / SEARCH_CELL)).cast("int"))
+
+
+def level_cell(level: Column | str) -> Column:
+    """Cell edge of a grid level; every level doubles it."""
+    return F.lit(SEARCH_CELL) * F.pow(F.lit(2.0), col(level))
+
+
+def at_levels_of(df: DataFrame, searches: DataFrame) -> DataFrame:
+    """``df`` once per grid ``level`` that ``searches`` use, of which there are a few dozen at most."""
+    used = sorted(r["level"] for r in searches.select("level").distinct().collect())
+    return df.withColumn("level", F.explode(F.array(*map(F.lit, used)).cast("array<int>")))
+
+
 def points_within(
     left: DataFrame,
     right: DataFrame,

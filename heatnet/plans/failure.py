@@ -40,7 +40,7 @@ from heatnet.functions.reproject import (
 from heatnet.functions.text import known_srs, normalise_srs
 from heatnet.operators.components import connected_components
 from heatnet.operators.skew import salted_join
-from heatnet.operators.spatial import SEARCH_CELL, explode_radius, explode_segments, with_cell
+from heatnet.operators.spatial import at_levels_of, explode_radius, explode_segments, level_cell, search_level, with_cell
 from heatnet.plans.network import Network
 from heatnet.plans.store import materialize
 from heatnet.plans.zones import Zones, is_open_type, zones_for
@@ -106,13 +106,12 @@ def _by_srs(df: DataFrame, build) -> DataFrame:
 def nearest_arcs(accepted: DataFrame, net: Network) -> DataFrame:
     """The arc nearest to each request point, strictly within its search distance.
 
-    Candidates come from a grid join in network metres with the radius widened
-    to cover the request's units; the exact distance is then taken in the
+    Candidates come from a grid join in network metres, on cells that grow with
+    the radius, which is widened to cover the request's units; the exact distance is then taken in the
     request's own coordinate system on the reprojected candidate arcs, so the
     threshold means what the operator asked for.  Ties go to the smallest
     (id_elemento, piece).
     """
-    segs = explode_segments(net.arcs, "pts", ["id_arco"], 0.0, SEARCH_CELL)
     arcs = net.arcs.select("id_arco", "id_elemento", "piece", "pts")
 
     def to_metres(part: DataFrame, code: str) -> DataFrame:
@@ -123,9 +122,10 @@ def nearest_arcs(accepted: DataFrame, net: Network) -> DataFrame:
         ).where(F.col("nx").isNotNull() & F.col("ny").isNotNull())
 
     # One grid join for all systems: the branches only convert the points.
-    req = _by_srs(accepted, to_metres)
-    cells = explode_radius(req.select("req_id", "nx", "ny", "r"), "nx", "ny", "r", SEARCH_CELL)
-    cand = cells.join(segs, ["cx", "cy"]).where(
+    req = _by_srs(accepted, to_metres).withColumn("level", search_level("r"))
+    cells = explode_radius(req.select("req_id", "nx", "ny", "r", "level"), "nx", "ny", "r", level_cell("level"))
+    segs = explode_segments(at_levels_of(net.arcs, req), "pts", ["id_arco", "level"], 0.0, level_cell("level"))
+    cand = cells.join(segs, ["level", "cx", "cy"]).where(
         point_segment_distance(F.col("nx"), F.col("ny"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
         < F.col("r")
     ).select("req_id", "id_arco").distinct()
@@ -151,8 +151,6 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Distance is taken in the request's system; ties go to the smallest (x, y).
     """
-    n = with_cell(nodes.select("id_nodo", "x", "y"), "x", "y", SEARCH_CELL)
-
     def to_metres(part: DataFrame, code: str) -> DataFrame:
         return part.withColumn("np", to_network(F.col("px"), F.col("py"), code)).select(
             "req_id", "k", "px", "py", "srs", "distance",
@@ -160,8 +158,10 @@ def nearest_nodes(points: DataFrame, nodes: DataFrame) -> DataFrame:
             (F.col("distance") * metres_per_unit(F.lit(code)) + 0.01).alias("r"),
         ).where(F.col("nx").isNotNull() & F.col("distance").isNotNull())
 
-    cells = explode_radius(_by_srs(points, to_metres), "nx", "ny", "r", SEARCH_CELL)
-    cand = cells.join(n, ["cx", "cy"]).where(dist(F.col("nx"), F.col("ny"), F.col("x"), F.col("y")) < F.col("r"))
+    searches = _by_srs(points, to_metres).withColumn("level", search_level("r"))
+    cells = explode_radius(searches, "nx", "ny", "r", level_cell("level"))
+    n = with_cell(at_levels_of(nodes.select("id_nodo", "x", "y"), searches), "x", "y", level_cell("level"))
+    cand = cells.join(n, ["level", "cx", "cy"]).where(dist(F.col("nx"), F.col("ny"), F.col("x"), F.col("y")) < F.col("r"))
 
     q = point_from_network(F.col("x"), F.col("y"), F.col("srs"))
     best = cand.withColumn("q", q).withColumn("dist", dist(F.col("px"), F.col("py"), F.col("q.x"), F.col("q.y")))

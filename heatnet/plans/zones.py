@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatnet import registry as R
@@ -20,6 +20,7 @@ from heatnet.operators.components import connected_components
 from heatnet.operators.skew import salted_join
 from heatnet.plans.network import Network, network_for
 from heatnet.plans.store import materialize
+from heatnet.sources.layers import Tables
 
 
 def is_open_type(tipo: Column) -> Column:
@@ -127,3 +128,29 @@ def zone_valves(z: Zones) -> DataFrame:
         "id_elemento",
         F.when(is_open_type(F.col("tipo_nodo")), "inside").otherwise("boundary").alias("role"),
     )
+
+
+def zone_boundary_valves(z: Zones, t: Tables) -> DataFrame:
+    """The field crew's list for each zone: the devices to close, in order, with the ERP codes of their valves.
+
+    Chambers and wells are listed too, as they hold valves.  A device has one
+    row per distinct valve code of its ERP records, or one without a code.
+    """
+    tipo = F.col("tipo_nodo")
+    closing = tipo.startswith("valvola") | tipo.startswith("camera") | tipo.startswith("pozzetto")
+    listed = (
+        zone_nodes(z).where(closing & ~is_open_type(tipo))
+        .select("zone", "layer", F.col("id_elemento").alias("fid"), tipo.alias("tipo")).distinct()
+    )
+    devices = None
+    for layer in ("isolation_devices", "network_components"):
+        part = getattr(t, layer).where("id_stato = 3").select(F.lit(layer).alias("layer"), "fid", "x", "y", "codice_sap")
+        devices = part if devices is None else devices.unionByName(part)
+    codes = t.erp_valve_records.select(F.col("sap_id").alias("codice_sap"), "sap_id_valvola").distinct()
+    coords = z.network.nodes.select(F.col("id_nodo").alias("zone"), F.col("x").alias("zone_x"), F.col("y").alias("zone_y"))
+    rows = listed.join(devices.distinct(), ["layer", "fid"]).join(codes, "codice_sap", "left").join(coords, "zone")
+    in_order = Window.partitionBy("zone").orderBy("x", "y", "layer", "fid", F.col("sap_id_valvola").asc_nulls_last())
+    return rows.select(
+        "zone_x", "zone_y", F.row_number().over(in_order).cast("long").alias("ord"),
+        "layer", "fid", "tipo", "x", "y", "codice_sap", "sap_id_valvola",
+    )
