@@ -16,6 +16,7 @@ from heatnet import registry as R
 from heatnet.plans import features, reports, zones
 from heatnet.plans.failure import answer_requests, clean_requests
 from heatnet.plans.network import build_network, network_from_tables
+from heatnet.plans.store import materialize
 from heatnet.session import commit, exists, latest_committed, new_version_name, scratch_path
 from heatnet.sources.layers import load_tables
 
@@ -160,9 +161,7 @@ def run_export_reports(spark: SparkSession, base: str, out_root: str) -> str:
     ex = t.export_requests
     folder = f"{out_root.rstrip('/')}/{new_version_name()}"
     reports.quarantined_payloads(ex).write.parquet(f"{folder}/rejected")
-    sub = reports.report_substations(ex, t)
-    cols = [c for c in sub.columns if c not in ("export_id", "item_id", "row_no")]
-    _text_lines(_csv_lines(sub, cols, ";".join(c.upper() for c in cols)), f"{folder}/substations")
+    _text_lines(reports.substation_report(ex, t), f"{folder}/substations")
     reports.report_volume(ex, t).write.parquet(f"{folder}/substation_totals")
     reports.report_histograms(ex, t).write.parquet(f"{folder}/substation_histograms")
     comp = reports.report_components(ex, t)
@@ -186,6 +185,14 @@ def export_report_job(spark: SparkSession, base: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def substation_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write each substation report as a text file; returns the lines of all."""
+    t = load_tables(spark, base)
+    lines = materialize(reports.substation_report(t.export_requests, t), "substation-lines")
+    _text_lines(lines, scratch_path(spark, "substation-reports"))
+    return lines
+
+
 # Request log -----------------------------------------------------------------
 
 def merge_request_log(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -164,6 +164,55 @@ def report_histograms(exports: DataFrame, t: Tables) -> DataFrame:
     return keyed.groupBy("export_id", "section", "label").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _plain(number: Column) -> Column:
+    """A number's shortest decimal text, without exponent or ``.0``."""
+    digits = F.regexp_replace(number.cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    return F.when(number == 0, "0").otherwise(digits)
+
+
+def substation_report(exports: DataFrame, t: Tables) -> DataFrame:
+    """The text of each substation report: export_id, line_no, line.
+
+    The substation rows come first, those with their own sensitivity level
+    before the others of an item, then the totals and the three histograms.
+    """
+    names = [name for name, _ in SUBSTATION_COLUMNS]
+    rows = substation_rows(exports, t)
+    types = dict(rows.dtypes)
+    fields = [F.substring("sap_id", 1, 5)]
+    fields += [_plain(F.col(c)) if types[c] in ("double", "float") else F.col(c).cast("string") for _, c in SUBSTATION_COLUMNS]
+    own = F.coalesce("own_level", F.lit(""))
+    rows = rows.select(
+        "export_id", "item_rank", "level_last", "own_level",
+        F.concat_ws(";", *[F.coalesce(f, F.lit("")) for f in fields], F.lit("")).alias("fields"),
+    )
+    rows = _number_rows(rows, ["item_rank"], [F.col("level_last"), F.concat("fields", own)])
+    above = Window.partitionBy("export_id", "item_rank").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    level = F.coalesce(F.last("own_level", ignorenulls=True).over(above), F.lit(""))
+    body = rows.select("export_id", (F.col("row_no") + 1).alias("line_no"), F.concat("fields", level).alias("line"))
+
+    sections = ("TIPOLOGIA", "UTILIZZO", "UTENZE SENSIBILI")
+    counted = report_histograms(exports, t).groupBy("export_id").pivot("section", list(sections)).agg(
+        F.sort_array(F.collect_list(F.struct("label", "cnt")))
+    )
+    totals = report_volume(exports, t).join(counted, "export_id", "left")
+    totals = totals.join(rows.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_rows")), "export_id", "left")
+    after = [
+        F.array(
+            F.lit(""), F.lit(""),
+            F.concat(F.lit("NUMERO SOTTOSTAZIONI;"), F.col("numero_sottostazioni").cast("string")),
+            F.concat(F.lit("VOLUMETRIA TOTALE;"), _plain(F.round("volumetria_totale", 2))),
+        )
+    ]
+    for section in sections:
+        lines = F.transform(F.col(section), lambda k: F.concat(k["label"].cast("string"), F.lit(";"), k["cnt"].cast("string")))
+        after += [F.array(F.lit(""), F.lit(f"{section};;")), F.coalesce(lines, F.array().cast("array<string>"))]
+    tail = totals.select("export_id", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.posexplode(F.concat(*after)).alias("pos", "line"))
+    header = ";".join(["zona", *names, "sensibilita"]).upper()
+    heads = totals.select("export_id", F.lit(1).cast("long").alias("line_no"), F.lit(header).alias("line"))
+    return heads.unionByName(body).unionByName(tail.select("export_id", (F.col("n_rows") + F.col("pos") + 2).alias("line_no"), "line"))
+
+
 REPORT_CLASSES_SQL = """
 SELECT 'isolation_devices' AS layer, fid, 'fcl_h_isolation_device_' || CAST(id_tipologia AS VARCHAR) AS id_classe
 FROM isolation_devices WHERE id_stato = 3
