@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heatnet import registry as R
 from heatnet.functions.reproject import from_network
-from heatnet.plans import audit, features, network, reports, trace, zones
+from heatnet.plans import audit, features, map_answer, network, reports, trace, zones
 from heatnet.plans.failure import Answers, answers_for, barrier_points, nearest_nodes, request_status
 from heatnet.sources.layers import load_tables
 
@@ -310,7 +310,7 @@ def features_extent(spark: SparkSession, base: str) -> DataFrame:
 
 def geojson_features(spark: SparkSession, base: str) -> DataFrame:
     """One GeoJSON answer document per request."""
-    return features.geojson_features(_a(spark, base), _t(spark, base))
+    return map_answer.documents(_a(spark, base), _t(spark, base))
 
 
 def reproject(spark: SparkSession, base: str) -> DataFrame:
@@ -323,6 +323,16 @@ def reproject(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def stuck_valve_impact(spark: SparkSession, base: str) -> DataFrame:
+    """For each valve: what a break beside it cuts off when it fails to close."""
+    return audit.stuck_valve_impact(_z(spark, base))
+
+
+def attribute_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Per element type and attribute of the map: how many elements have a value."""
+    return audit.attribute_completeness(_t(spark, base))
+
+
 # Audits ----------------------------------------------------------------------
 
 def network_quality_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -212,10 +212,6 @@ def point_from_network(x: Column, y: Column, srs: Column) -> Column:
     return _switch(srs, lambda code: from_network(x, y, code))
 
 
-def point_to_network(x: Column, y: Column, srs: Column) -> Column:
-    return _switch(srs, lambda code: to_network(x, y, code))
-
-
 def line_from_network(pts: Column, srs: Column) -> Column:
     """Convert every vertex of a network line to the row's srs."""
     return _switch(srs, lambda code: F.transform(pts, lambda p: from_network(p["x"], p["y"], code)))

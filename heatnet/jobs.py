@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatnet import registry as R
-from heatnet.plans import features, reports, zones
-from heatnet.plans.failure import answer_requests, clean_requests
+from heatnet.plans import features, map_answer, reports, zones
+from heatnet.plans.failure import answer_requests, answers_for, clean_requests
 from heatnet.plans.network import build_network, network_from_tables
 from heatnet.plans.store import materialize
 from heatnet.session import commit, exists, latest_committed, new_version_name, scratch_path
@@ -87,10 +87,21 @@ def run_zone_build(spark: SparkSession, network_root: str, out_root: str) -> str
     z = zones.Zones(spark.read.parquet(f"{folder}/node_zone"), spark.read.parquet(f"{folder}/arc_zone"), net)
     zones.isolation_zones(z).write.parquet(f"{folder}/zones")
     zones.zone_valves(z).write.parquet(f"{folder}/zone_valves")
+    spark.createDataFrame([(net_folder,)], "folder string").write.parquet(f"{folder}/network")
     commit(spark, folder)
     return folder
 
 
+def stored_zones(spark: SparkSession, zones_root: str) -> zones.Zones:
+    """The newest stored zones, with the stored network that they label."""
+    folder = latest_committed(spark, zones_root)
+    if folder is None:
+        raise FileNotFoundError(f"no committed zones under {zones_root}")
+    net_folder = spark.read.parquet(f"{folder}/network").first()["folder"]
+    net = network_from_tables(spark, f"{net_folder}/arcs", f"{net_folder}/nodes")
+    return zones.Zones(spark.read.parquet(f"{folder}/node_zone"), spark.read.parquet(f"{folder}/arc_zone"), net)
+
+
 def zone_build_job(spark: SparkSession, base: str) -> DataFrame:
     """Build and store the network, then label and store its zones; returns the zone table."""
     net_root = scratch_path(spark, "network")
@@ -101,16 +112,17 @@ def zone_build_job(spark: SparkSession, base: str) -> DataFrame:
 
 # Failure answers -------------------------------------------------------------
 
-def run_failure_batch(spark: SparkSession, base: str, out_root: str, requests: DataFrame | None = None) -> str:
-    """Answer a batch of failure requests and store trace, features and answer documents.
+def run_failure_batch(
+    spark: SparkSession, base: str, z: zones.Zones, out_root: str, requests: DataFrame | None = None
+) -> str:
+    """Answer a batch of failure requests on a stored network and store trace, features and answer documents.
 
     Stored: ``trace`` (rows with seed class), ``rejected`` (requests with the
     reason), ``no_hit`` (accepted requests whose point hits no pipe),
-    ``features`` and ``pipes`` (feature tables) and ``documents`` (one
-    GeoJSON answer per request).
+    ``features`` and ``pipes`` (feature tables), and the map answers, see
+    ``map_answer.write_answers``.
     """
     t = load_tables(spark, base)
-    z = zones.compute_zones(build_network(t))
     a = answer_requests(requests if requests is not None else t.failure_requests, z)
     folder = f"{out_root.rstrip('/')}/{new_version_name()}"
     rows = a.trace.join(a.seeds.select("req_id", "seed_class"), "req_id").select(
@@ -123,16 +135,25 @@ def run_failure_batch(spark: SparkSession, base: str, out_root: str, requests: D
     ).write.parquet(f"{folder}/no_hit")
     features.feature_table(a, t).write.parquet(f"{folder}/features")
     features.pipe_features(a, t).write.parquet(f"{folder}/pipes")
-    features.geojson_features(a, t).write.parquet(f"{folder}/documents")
+    map_answer.write_answers(a, t, folder)
     commit(spark, folder)
     return folder
 
 
 def failure_answer_batch(spark: SparkSession, base: str) -> DataFrame:
-    folder = run_failure_batch(spark, base, scratch_path(spark, "answers"))
+    """Answer the whole request log; returns the stored trace rows."""
+    folder = run_failure_batch(spark, base, zones.zones_for(spark, base), scratch_path(spark, "answers"))
     return spark.read.parquet(f"{folder}/trace")
 
 
+def map_answer_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the map answer of each request; returns what each holds of every element type."""
+    folder = f"{scratch_path(spark, 'map-answers')}/{new_version_name()}"
+    map_answer.write_answers(answers_for(spark, base), load_tables(spark, base), folder)
+    commit(spark, folder)
+    return spark.read.parquet(f"{folder}/types").drop("type_no")
+
+
 # Export reports ----------------------------------------------------------------
 
 def _text_lines(df: DataFrame, folder: str) -> None:

@@ -9,9 +9,10 @@ neighbours to the smallest of them.  At the fixed point every component is a
 star around its smallest vertex, which becomes the label.
 
 Each round is two aggregations and two joins on the edge set, all keyed by
-vertex: a high-degree vertex is reduced map-side by the ``min`` aggregate and
-its edges are split across tasks by AQE's skew join, never collected into one
-task.  The edge set is checkpointed to the shared checkpoint folder every
+vertex.  Near the end a component's smallest vertex has an edge to each of the
+others.  The ``min`` aggregate reduces such a vertex map-side, and its edges
+are joined where they lie: the few vertices with very many edges are sent to
+every task, and only the edges of the others are shuffled.  The edge set is checkpointed to the shared checkpoint folder every
 round so lineage stays short and a lost executor recomputes one round only.
 
 Vertices are ``long``; optional group columns run many independent graphs in
@@ -35,24 +36,41 @@ def _canonical(edges: DataFrame, groups: list[str], src: str, dst: str) -> DataF
     return e.select(*groups, F.greatest("u", "w").alias("a"), F.least("u", "w").alias("b")).distinct()
 
 
-def _large_star(e: DataFrame, groups: list[str]) -> DataFrame:
+HEAVY_EDGES = 1_000_000
+MOST_HEAVY = 10_000
+
+
+def _with_smallest(rows: DataFrame, smallest: DataFrame, keys: list[str], edges: int, heavy_edges: int) -> DataFrame:
+    """``rows`` with the ``m`` of their vertex; ``smallest`` has ``keys``, ``m`` and the vertex's number of edges ``n``.
+
+    A vertex is heavy from ``heavy_edges`` on, or more where the graph is so
+    large that over ``MOST_HEAVY`` vertices could have that many.
+    """
+    limit = max(heavy_edges, 2 * edges // MOST_HEAVY)
+    if edges <= limit:  # no vertex has more edges than there are
+        return rows.join(smallest.drop("n"), keys)
+    heavy = F.broadcast(smallest.where(F.col("n") > limit).drop("n"))
+    others = rows.join(heavy, keys, "left_anti").join(smallest.where(F.col("n") <= limit).drop("n"), keys)
+    return rows.join(heavy, keys).unionByName(others)
+
+
+def _large_star(e: DataFrame, groups: list[str], edges: int, heavy_edges: int) -> DataFrame:
     nbr = e.select(*groups, F.col("a").alias("u"), F.col("b").alias("w")).unionByName(
         e.select(*groups, F.col("b").alias("u"), F.col("a").alias("w"))
     )
-    m = nbr.groupBy(*groups, "u").agg(F.min("w").alias("mw")).select(
-        *groups, "u", F.least("u", "mw").alias("m")
+    m = nbr.groupBy(*groups, "u").agg(F.min("w").alias("mw"), F.count(F.lit(1)).alias("n")).select(
+        *groups, "u", F.least("u", "mw").alias("m"), "n"
     )
     return (
-        nbr.where(F.col("w") > F.col("u"))
-        .join(m, [*groups, "u"])
+        _with_smallest(nbr.where(F.col("w") > F.col("u")), m, [*groups, "u"], edges, heavy_edges)
         .select(*groups, F.col("w").alias("a"), F.col("m").alias("b"))
         .distinct()
     )
 
 
-def _small_star(e: DataFrame, groups: list[str]) -> DataFrame:
-    m = e.groupBy(*groups, "a").agg(F.min("b").alias("m"))
-    j = e.join(m, [*groups, "a"])
+def _small_star(e: DataFrame, groups: list[str], edges: int, heavy_edges: int) -> DataFrame:
+    m = e.groupBy(*groups, "a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
+    j = _with_smallest(e, m, [*groups, "a"], edges, heavy_edges)
     linked = j.select(*groups, F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
     own = j.select(*groups, F.col("a"), F.col("m").alias("b"))
     return linked.unionByName(own).distinct()
@@ -74,6 +92,7 @@ def connected_components(
     on_round: Callable[[int, DataFrame], None] | None = None,
     start: DataFrame | None = None,
     start_round: int = 0,
+    heavy_edges: int = HEAVY_EDGES,
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
@@ -93,7 +112,8 @@ def connected_components(
     rounds = start_round
     while rounds < max_rounds:
         rounds += 1
-        e = _small_star(_large_star(e, groups), groups).checkpoint()
+        edges = previous[0]  # large-star adds none
+        e = _small_star(_large_star(e, groups, edges, heavy_edges), groups, edges, heavy_edges).checkpoint()
         if on_round is not None:
             on_round(rounds, e)
         current = _fingerprint(e, groups)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatnet.functions.dates import utc_day
@@ -18,6 +18,8 @@ from heatnet.plans.network import (
     section_break_pairs,
     traced_role,
     traced_sections,
+    typed_layer,
+    usable_pipes,
 )
 from heatnet.plans.zones import Zones, is_open_type, zone_nodes
 from heatnet.sources.layers import Tables
@@ -179,6 +181,45 @@ def erp_match_audit(t: Tables) -> DataFrame:
     return iso.unionByName(comp).unionByName(sp).unionByName(orphan_valve).unionByName(orphan_service)
 
 
+def attribute_completeness(
+    t: Tables,
+    types: tuple[R.DeviceType, ...] = R.DEVICE_TYPES,
+    attributes: dict[str, R.LayerAttributes] = R.LAYER_ATTRIBUTES,
+) -> DataFrame:
+    """Per element type and attribute: the elements, and those with a value other than blanks.
+
+    ERP rows are reduced to one per asset code before the join.  A type
+    without elements has rows too, with zeros.
+    """
+    def has_value(c: str) -> Column:
+        return F.coalesce(F.trim(F.col(c).cast("string")) != "", F.lit(False))
+
+    spark = t.pipe_sections.sparkSession
+    rows = [("pipe_sections", R.PIPE)] + [(d.layer, d.tipo) for d in types]
+    wanted = spark.createDataFrame(
+        [(tipo, c) for layer, tipo in rows for c in attributes[layer].own + attributes[layer].erp], "type string, property string"
+    )
+    counted = None
+    for layer in dict.fromkeys(layer for layer, _ in rows):
+        shown = attributes[layer]
+        if layer == "pipe_sections":
+            elements = usable_pipes(t.pipe_sections).withColumn("tipo", F.lit(R.PIPE))
+        else:
+            elements = typed_layer(getattr(t, layer), layer, types)
+        elements = elements.select("tipo", *shown.own, *[has_value(c).alias(f"has_{c}") for c in shown.own])
+        if shown.erp:
+            erp = getattr(t, shown.erp_table).where(shown.erp_condition).groupBy(F.col("sap_id").alias("codice_sap")).agg(
+                *[F.max(has_value(c)).alias(f"has_{c}") for c in shown.erp]
+            )
+            elements = elements.join(erp, "codice_sap", "left")
+        names = shown.own + shown.erp
+        sums = elements.groupBy("tipo").agg(F.count(F.lit(1)).alias("elements"), *[F.count_if(f"has_{c}").alias(c) for c in names])
+        part = sums.unpivot(["tipo", "elements"], list(names), "property", "filled")
+        counted = part if counted is None else counted.unionByName(part)
+    found = wanted.join(counted.withColumnRenamed("tipo", "type"), ["type", "property"], "left")
+    return found.fillna(0, ["elements", "filled"])
+
+
 def request_hotspots(a: Answers, k: int = 20) -> DataFrame:
     """The k pipes hit by most distinct requests, ties to the smaller id."""
     hits = a.hits.join(a.cleaned.select("req_id", "requested_at"), "req_id")
@@ -247,6 +288,60 @@ def arc_failure_impact(z: Zones) -> DataFrame:
     ).unionByName(lone)
 
 
+def _zone_pairs(zones: str) -> Column:
+    """One row for each two zones of a sorted array."""
+    each = F.transform(zones, lambda a: F.transform(F.filter(zones, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    return F.explode(F.flatten(each))
+
+
+def stuck_valve_impact(z: Zones) -> DataFrame:
+    """For each zone or mesh valve: what a break beside it cuts off when it fails to close.
+
+    The zones around the valve merge, so their sizes add up.  A substation
+    between two of them would count twice; such substations are counted per
+    set of zones they border and taken off, so no zone is listed per valve.
+    """
+    valves = z.network.nodes.where(F.col("tipo_nodo").isin(*R.CLOSING_VALVES)).select(
+        F.col("id_nodo").alias("node"), "x", "y", F.col("id_elemento").alias("fid")
+    )
+    beside = z.network.half_edges().join(valves.select("node"), "node").join(z.arc_zone, "id_arco")
+    substations = zone_nodes(z).where(F.col("tipo_nodo") == R.SUBSTATION).select("zone", "id_nodo")
+    per_zone = z.arc_zone.where("zone IS NOT NULL").groupBy("zone").agg(F.count(F.lit(1)).alias("arcs")).join(
+        substations.groupBy("zone").agg(F.count(F.lit(1)).alias("subs")), "zone", "left"
+    ).fillna(0, ["subs"])
+    merged = beside.where("zone IS NOT NULL").select("node", "zone").distinct().join(per_zone, "zone").groupBy("node").agg(
+        F.sort_array(F.collect_list("zone")).alias("zones"), F.sum("arcs").alias("arcs"), F.sum("subs").alias("subs"),
+        F.max("subs").alias("most"),
+    )
+
+    borders = substations.groupBy("id_nodo").agg(F.sort_array(F.collect_list("zone")).alias("borders"))
+    between = borders.where(F.size("borders") > 1).groupBy("borders").agg(F.count(F.lit(1)).alias("cnt"))
+    sets = merged.where(F.size("zones") > 1).select("zones").distinct().select("zones", _zone_pairs("zones").alias("pair"))
+    repeated = sets.join(between.select("borders", "cnt", _zone_pairs("borders").alias("pair")), "pair").drop("pair").distinct()
+    repeated = repeated.groupBy("zones").agg(
+        F.sum(F.col("cnt") * (F.size(F.array_intersect("zones", "borders")) - 1)).alias("repeated")
+    )
+
+    # Arcs between the valve and another barrier are in no zone.
+    lone = beside.where("zone IS NULL")
+    lone_arcs = lone.groupBy("node").agg(F.countDistinct("id_arco").alias("lone_arcs"))
+    ends = z.network.nodes.where(F.col("tipo_nodo") == R.SUBSTATION).select(F.col("id_nodo").alias("other"))
+    lone_subs = (
+        lone.select("node", "other").distinct().join(ends, "other")
+        .join(borders.withColumnRenamed("id_nodo", "other"), "other", "left").join(merged.select("node", "zones"), "node", "left")
+        .groupBy("node").agg(
+            F.count_if(~F.coalesce(F.arrays_overlap("zones", "borders"), F.lit(False))).alias("lone_subs"), F.lit(1).alias("lone_most")
+        )
+    )
+    out = valves.join(merged, "node", "left").join(repeated, "zones", "left").join(lone_arcs, "node", "left").join(lone_subs, "node", "left")
+    out = out.fillna(0, ["arcs", "subs", "most", "repeated", "lone_arcs", "lone_subs", "lone_most"])
+    cut = F.col("subs") - F.col("repeated") + F.col("lone_subs")
+    return out.select(
+        "x", "y", "fid", (F.col("arcs") + F.col("lone_arcs")).alias("arcs_cut"), cut.alias("substations_cut"),
+        F.greatest(cut - F.greatest("most", "lone_most"), F.lit(0)).cast("long").alias("extra_substations"),
+    )
+
+
 def valve_criticality(z: Zones, t: Tables, k: int = 100) -> DataFrame:
     """Zone and mesh valves ranked by the customers of the zones they close."""
     zn = zone_nodes(z).where(F.col("tipo_nodo").isin(*R.CLOSING_VALVES)).select("zone", "id_nodo", "id_elemento", "x", "y")

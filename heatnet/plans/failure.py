@@ -44,6 +44,7 @@ from heatnet.operators.spatial import at_levels_of, explode_radius, explode_segm
 from heatnet.plans.network import Network
 from heatnet.plans.store import materialize
 from heatnet.plans.zones import Zones, is_open_type, zones_for
+from heatnet.session import folder_state
 from heatnet.sources.layers import load_tables
 
 
@@ -373,16 +374,12 @@ def answer_requests(requests: DataFrame, z: Zones, materialise: bool = True) ->
     return Answers(cleaned, hits, opened, added, trace, seeds, net)
 
 
-_ANSWERS: dict[tuple[str, str], Answers] = {}
+_ANSWERS: dict[tuple, Answers] = {}
 
 
 def answers_for(spark: SparkSession, base: str) -> Answers:
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, base, folder_state(spark, base))
     if key not in _ANSWERS:
         t = load_tables(spark, base)
         _ANSWERS[key] = answer_requests(t.failure_requests, zones_for(spark, base))
     return _ANSWERS[key]
-
-
-def failure_trace_rows(a: Answers) -> DataFrame:
-    return a.trace.select("req_id", "id_elemento", "piece", "da_tipo", "a_tipo")

@@ -37,6 +37,7 @@ from heatnet.functions.geometry import (
 from heatnet.operators.ids import ordered_ids
 from heatnet.operators.spatial import TOLERANCE_CELL, explode_segments, points_within, with_cell
 from heatnet.plans.store import materialize
+from heatnet.session import folder_state
 from heatnet.sources.layers import Tables, load_tables
 
 # DuckDB statements over the input tables that state what the scans return;
@@ -110,10 +111,14 @@ def traced_role(pipes: DataFrame) -> DataFrame:
     return pipes.where(F.col("id_tipo_verso").isin(1, 3))
 
 
+def usable_pipes(pipes: DataFrame) -> DataFrame:
+    """Traced pipes with a usable line, all columns."""
+    return traced_role(pipes).where(F.coalesce(F.size("pts"), F.lit(0)) >= 2)
+
+
 def traced_sections(pipes: DataFrame) -> DataFrame:
     """Traced pipes with a usable line: fid, pts, n_points, length."""
-    usable = traced_role(pipes).where(F.coalesce(F.size("pts"), F.lit(0)) >= 2)
-    return usable.select(
+    return usable_pipes(pipes).select(
         "fid",
         "pts",
         F.size("pts").alias("n_points"),
@@ -151,14 +156,14 @@ def _type_condition(d: R.DeviceType) -> Column:
     return cond
 
 
-def typed_layer(layer: DataFrame, name: str) -> DataFrame:
+def typed_layer(layer: DataFrame, name: str, types: tuple[R.DeviceType, ...] = R.DEVICE_TYPES) -> DataFrame:
     """In-service rows of one device layer that belong to a typed kind, with tipo and precedence.
 
     The layer is scanned once: a CASE over the kinds of that layer names the
     type (each (gtype_id, id_tipologia) pair is at most one kind), and the OR
     of the kind conditions is pushed into the Parquet scan.
     """
-    kinds = [(prec, d) for prec, d in enumerate(R.DEVICE_TYPES) if d.layer == name]
+    kinds = [(prec, d) for prec, d in enumerate(types) if d.layer == name]
     tipo = precedence = None
     any_kind = F.lit(False)
     for prec, d in kinds:
@@ -439,12 +444,12 @@ def build_network(t: Tables, materialise: bool = True) -> Network:
     return Network(full, typed, unusable_sections(t.pipe_sections))
 
 
-_NETWORKS: dict[tuple[str, str], Network] = {}
+_NETWORKS: dict[tuple, Network] = {}
 
 
 def network_for(spark: SparkSession, base: str) -> Network:
-    """The network of a data folder, built once per session and reused."""
-    key = (spark.sparkContext.applicationId, base)
+    """The network of a data folder, built and stored once per session and reused until the folder's tables change."""
+    key = (spark.sparkContext.applicationId, base, folder_state(spark, base))
     if key not in _NETWORKS:
         _NETWORKS[key] = build_network(load_tables(spark, base))
     return _NETWORKS[key]

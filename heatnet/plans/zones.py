@@ -20,6 +20,7 @@ from heatnet.operators.components import connected_components
 from heatnet.operators.skew import salted_join
 from heatnet.plans.network import Network, network_for
 from heatnet.plans.store import materialize
+from heatnet.session import folder_state
 from heatnet.sources.layers import Tables
 
 
@@ -93,11 +94,11 @@ def compute_zones(net: Network) -> Zones:
     return Zones(node_zone, arc_zone, net)
 
 
-_ZONES: dict[tuple[str, str], Zones] = {}
+_ZONES: dict[tuple, Zones] = {}
 
 
 def zones_for(spark: SparkSession, base: str) -> Zones:
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, base, folder_state(spark, base))
     if key not in _ZONES:
         _ZONES[key] = compute_zones(network_for(spark, base))
     return _ZONES[key]

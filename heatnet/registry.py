@@ -52,7 +52,8 @@ DEVICE_TYPES: tuple[DeviceType, ...] = (
     DeviceType("centrale", "installations", 10, None, "centrale"),
 )
 
-PRECEDENCE = {d.tipo: i for i, d in enumerate(DEVICE_TYPES)}
+# All types of a map answer, in the order in which it lists them.
+ELEMENT_TYPES = (PIPE, *(d.tipo for d in DEVICE_TYPES), BARRIER)
 SYMBOL = {d.tipo: d.simbolo for d in DEVICE_TYPES}
 SYMBOL[BARRIER] = "barr"
 SYMBOL[PIPE] = ""
@@ -60,6 +61,33 @@ SYMBOL[PIPE] = ""
 CHAMBER_TYPES = tuple(d.tipo for d in DEVICE_TYPES if d.layer == "network_components")
 INSTALLATION_TYPES = ("stazione di pompaggio", "centrale")
 
+
+@dataclass(frozen=True)
+class LayerAttributes:
+    """Attributes that the map shows for a layer's elements; those in ``erp`` come from ERP rows by asset code."""
+
+    own: tuple[str, ...] = ()
+    erp: tuple[str, ...] = ()
+    erp_table: str | None = None
+    erp_condition: str = "true"
+
+
+LAYER_ATTRIBUTES = {
+    "pipe_sections": LayerAttributes(("street_name", "codice_sap", "id_diametro_value", "id_materiale_value", "profondita")),
+    "isolation_devices": LayerAttributes(("codice_sap",), ("sap_indirizzo", "sap_id_valvola"), "erp_valve_records"),
+    "network_components": LayerAttributes(("codice_sap",), ("sap_indirizzo",), "erp_valve_records"),
+    "service_points": LayerAttributes(
+        ("codice_sap",), ("sap_indirizzo", "sap_num_sst", "sap_vol"), "erp_service_records", "sap_num_sst IS NOT NULL"
+    ),
+    "installations": LayerAttributes(("street_name", "nomeasset", "descrizione")),
+}
+
+
+def title(tipo: str) -> str:
+    """A type's name as the map's legend shows it."""
+    return " ".join(word if word == "di" else word.capitalize() for word in tipo.split())
+
+
 # Classes of the asset register used by the component report, per layer.
 CLASS_PREFIX = {
     "isolation_devices": "fcl_h_isolation_device_",

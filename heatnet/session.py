@@ -51,11 +51,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/heatnet/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so a local path can be handed to Python file APIs."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm
@@ -70,6 +65,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """Names, times and sizes of what lies in ``folder``: differs once a table there was replaced or added to."""
+    hpath, fs = _fs(spark, folder)
+    return tuple(sorted((st.getPath().getName(), st.getModificationTime(), st.getLen()) for st in fs.listStatus(hpath)))
+
+
 COMMIT_MARKER = "_COMMITTED"
 
 

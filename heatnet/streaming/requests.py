@@ -17,9 +17,8 @@ from heatnet.plans import zones as Z
 from heatnet.functions.dates import utc_day
 from heatnet.functions.text import known_srs, normalise_srs
 from heatnet.plans.failure import answer_requests
-from heatnet.plans.network import build_network
 from heatnet.session import exists, scratch_path
-from heatnet.sources.layers import SCHEMAS, load_tables
+from heatnet.sources.layers import SCHEMAS
 
 TRACE = "req_id long, id_elemento long, piece int, da_tipo string, a_tipo string, seed_class string"
 
@@ -58,8 +57,7 @@ def answer_stream(spark: SparkSession, stream: DataFrame, z: Z.Zones, out_root:
 def failure_answer_stream(spark: SparkSession, base: str) -> DataFrame:
     """Answer the whole request log as a stream; returns all trace rows written."""
     out = scratch_path(spark, "answer-stream")
-    z = Z.compute_zones(build_network(load_tables(spark, base)))
-    q = answer_stream(spark, request_stream(spark, base), z, out)
+    q = answer_stream(spark, request_stream(spark, base), Z.zones_for(spark, base), out)
     q.awaitTermination()
     if not exists(spark, f"{out}/trace"):  # the log held no request
         return spark.createDataFrame([], TRACE)

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import duckdb
 import pandas as pd
 
+from heatnet.sources.layers import SCHEMAS
+
 TABLES = (
     "pipe_sections", "isolation_devices", "network_components", "service_points", "installations",
     "erp_valve_records", "erp_service_records", "failure_requests", "export_requests",
 )
 
 
+def made_tables(spark, **rows):
+    """Input tables holding the given rows (dicts; missing columns are null); tables not given are empty."""
+    def table(name):
+        schema = spark.createDataFrame([], SCHEMAS[name]).schema
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows.get(name, [])], schema)
+
+    return SimpleNamespace(**{name: table(name) for name in SCHEMAS})
+
+
 def duckdb_rows(sql: str, base: str) -> pd.DataFrame:
     con = duckdb.connect()
     for name in TABLES:

@@ -1,15 +1,8 @@
 """The text of a substation report, line by line."""
 
 import json
-from types import SimpleNamespace
-
 from heatnet.plans.reports import substation_report
-from heatnet.sources.layers import SCHEMAS
-
-
-def _rows(spark, table, rows):
-    schema = spark.createDataFrame([], SCHEMAS[table]).schema
-    return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+from tests.helpers import made_tables
 
 
 def test_report_has_rows_totals_and_sorted_histograms(spark):
@@ -19,9 +12,8 @@ def test_report_has_rows_totals_and_sorted_histograms(spark):
         dict(sap_id="ABCDE-1", sap_indirizzo="Via A", sap_vol=0.5, sap_cod_utz="T1", sap_cod_ucr="3"),
     ]
     listed = json.dumps([{"id": "sottostazione utenza.7", "codice_sap": "ABCDE-1"}])
-    exports = _rows(spark, "export_requests", [dict(export_id=1, operation=3, payload=listed)])
-    tables = SimpleNamespace(erp_service_records=_rows(spark, "erp_service_records", erp))
-    got = substation_report(exports, tables).orderBy("line_no").collect()
+    tables = made_tables(spark, erp_service_records=erp, export_requests=[dict(export_id=1, operation=3, payload=listed)])
+    got = substation_report(tables.export_requests, tables).orderBy("line_no").collect()
     assert [r["line_no"] for r in got] == list(range(1, len(got) + 1))
     assert [r["line"] for r in got] == [
         "ZONA;NUMERO_SOTTOST;INDIRIZZO;COUTENZA;POTENZA_IMPEGNATA;VOLUMETRIA;"

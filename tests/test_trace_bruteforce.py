@@ -228,6 +228,21 @@ def test_arc_failure_impact_matches_zone_contents(spark, small_dir, net):
         ), key
 
 
+def test_stuck_valves_match_graph_search(spark, small_dir, net):
+    arcs, coords = net
+    impact = {(r["id_elemento"], r["piece"]): r["substations_cut"] for r in api.arc_failure_impact(spark, small_dir).collect()}
+    got = {(r["x"], r["y"]): r for r in api.stuck_valve_impact(spark, small_dir).collect()}
+    valves = [n for n in coords if coords[n][2] in R.CLOSING_VALVES]
+    assert len(got) == len(valves) > 0
+    for v in valves:
+        comp = _components(arcs, lambda n: n == v or coords[n][2] in R.OPEN_TYPES)
+        cut = [a for a in arcs if comp[v] in (comp.get(a["da_nodo"]), comp.get(a["a_nodo"]))]
+        subs = {n for a in cut for n in (a["da_nodo"], a["a_nodo"]) if coords[n][2] == R.SUBSTATION}
+        most = max(impact[(a["id_elemento"], a["piece"])] for a in arcs if v in (a["da_nodo"], a["a_nodo"]))
+        r = got[coords[v][:2]]
+        assert (r["arcs_cut"], r["substations_cut"], r["extra_substations"]) == (len(cut), len(subs), max(0, len(subs) - most)), v
+
+
 def test_isolated_pairs_equal_trace_rows(spark, small_dir):
     isolated = {r["req_id"] for r in api.trace_seed(spark, small_dir).collect() if r["seed_class"] == "isolated"}
     trace = {tuple(r) for r in api.failure_trace(spark, small_dir).collect() if r["req_id"] in isolated}
