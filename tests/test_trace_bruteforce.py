@@ -12,6 +12,8 @@ import pytest
 
 from heatnet import api
 from heatnet import registry as R
+from heatnet.plans.failure import answers_for
+from heatnet.plans.trace import trace_limit
 
 
 @pytest.fixture(scope="module")
@@ -254,12 +256,15 @@ def test_trace_limit_keeps_nearest_rows(spark, small_dir):
     depth = defaultdict(list)
     for r in api.trace_depth(spark, small_dir).collect():
         depth[r["req_id"]].append((r["depth"], r["id_elemento"], r["piece"]))
-    got = defaultdict(set)
-    flags = {}
-    for r in api.trace_limit(spark, small_dir).collect():
-        got[r["req_id"]].add((r["depth"], r["id_elemento"], r["piece"]))
-        flags[r["req_id"]] = r["truncated"]
-    for req, rows in depth.items():
-        rows.sort()
-        assert got[req] == set(rows[:1000])
-        assert flags[req] == (len(rows) > 1000)
+    answers = answers_for(spark, small_dir)
+    assert any(len(rows) > 5 for rows in depth.values())
+    for max_arcs in (5, None):
+        got = defaultdict(set)
+        flags = {}
+        for r in trace_limit(answers, max_arcs).collect():
+            got[r["req_id"]].add((r["depth"], r["id_elemento"], r["piece"]))
+            flags[r["req_id"]] = r["truncated"]
+        for req, rows in depth.items():
+            rows.sort()
+            assert got[req] == set(rows[:max_arcs])
+            assert flags[req] == (len(rows[:max_arcs]) < len(rows))
