@@ -13,7 +13,8 @@ copies adds one row to the index.
 
 Null and empty texts have no words and the fingerprint zero, which links like
 any other.  Repeated rows each get a row; a component is named by the smallest
-``doc_id`` in it, nulls aside.
+``doc_id`` in it, nulls aside.  Such a name can be null or shared by several
+components, so they are told apart by ``label``, their smallest fingerprint.
 """
 
 from __future__ import annotations
@@ -105,23 +106,25 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
-    """``(row key, doc_id, fingerprint, component_id)`` of every row of ``docs``."""
+    """``(row key, doc_id, fingerprint, component_id, label)`` of every row of ``docs``."""
     rows = materialize(fingerprints(docs, width), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     labels = connected_components(links(distinct, max_bits)).withColumnRenamed("v", "fingerprint")
     linked = distinct.join(labels, "fingerprint")
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "label").select("fingerprint", "component_id")
+    named = linked.join(smallest, "label").select("fingerprint", "component_id", "label")
     classes = materialize(
-        distinct.join(named, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")),
+        distinct.join(named, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("label", "fingerprint").alias("label")
+        ),
         "fingerprint-classes",
     )
-    return rows.join(classes, "fingerprint").select(ROW_KEY, "doc_id", "fingerprint", "component_id")
+    return rows.join(classes, "fingerprint").select(ROW_KEY, "doc_id", "fingerprint", "component_id", "label")
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the group's smallest ``doc_id``."""
+    """``docs`` with one row of each group of near duplicates, the one with the group's smallest ``doc_id``, nulls last."""
     docs = with_row_key(docs)
     rows = materialize(near_duplicates(docs, width, max_bits), "near-duplicates")
-    stays = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min(ROW_KEY).alias(ROW_KEY))
+    stays = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("label").agg(F.min(ROW_KEY).alias(ROW_KEY))
     return without_rows(docs, rows.select(ROW_KEY).join(stays.select(ROW_KEY), ROW_KEY, "left_anti"))

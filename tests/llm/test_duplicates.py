@@ -88,5 +88,12 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(((r.doc_id,) for r in kept.collect()), key=_key) == sorted({(c,) for c in _components(rows)}, key=_key)
 
 
+def test_different_texts_without_or_with_equal_ids_stay(spark):
+    texts = ["one two three four", "quite another text of it", "a third one about pipes"]
+    rows = [(doc_id, text + f" {doc_id}") for doc_id in (None, 7) for text in texts]
+    kept = simhash.keep_one_of_each(odd_documents(spark, rows + rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=_key) == sorted(rows, key=_key)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert simhash.keep_one_of_each(odd_documents(spark, [])).count() == 0
