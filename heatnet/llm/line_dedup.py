@@ -1,8 +1,11 @@
 """Lines that repeat, exactly or nearly, across a corpus.
 
-A line is removed when a line within ``max_edits`` edits stands earlier in the
-corpus, in order of ``doc_id``, row and place.  Equal lines are reduced to the
-first of them.  For the rest, a line is split into ``max_edits + 1`` segments:
+A line is removed when a similar line stands earlier in the corpus, in order of
+``doc_id``, row and place.  Lines are similar within ``max_edits`` edited
+characters, or within one edited word for every ``WORDS_PER_EDIT`` words of the
+shorter line.  Equal lines are reduced to the first of them.
+
+For edited characters, a line is split into ``max_edits + 1`` segments:
 of two lines within that many edits, one segment is the same in both, shifted
 by a few characters at most.  Segments are indexed with their place and the
 line's length, the substrings that could match them are looked up by an
@@ -13,6 +16,13 @@ would grow with the square of their number.  Such lines are split again into
 more segments, of which all but ``max_edits`` must agree, until a lookup finds
 few lines; none are left out.
 
+An edited word changes at most ``GRAM`` of a line's runs of ``GRAM`` words.  So
+if each line is indexed under its first runs in a common order, one more than
+the edits can change, similar lines meet in one of them.  The order is by hash,
+with runs that many lines are indexed under at its end.  Lines that still meet
+many others are mostly copies of one text: each is compared with the earliest
+first, and with the others only if it differs from that.
+
 Lines are compared without blanks at their ends.  Lines of fewer than
 ``min_chars`` characters, such as headings or brackets, recur by nature and
 always stay.  Null texts stay null, repeated rows are copies like any other.
@@ -24,7 +34,7 @@ import json
 from itertools import combinations, product
 from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatnet.llm.common import BROADCAST_ROWS, ROW_KEY, with_row_key
@@ -34,6 +44,10 @@ MIN_CHARS = 16
 FEW_LINES = 64
 FINER = 8
 MOST_CHOICES = 2000
+WORDS_PER_EDIT = 16
+GRAM = 5
+# a word ends at a blank, and after each character of the scripts without blanks
+_WORD_END = " |(?<=[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff])"
 _REMOVED = "__removed"
 _WAYS = "array<struct<number:int,longer:int,indexed:boolean,runs:array<struct<start:int,end:int,shift:int>>>>"
 
@@ -101,6 +115,77 @@ def similar_lines(lines: DataFrame, max_edits: int = 1) -> DataFrame:
     return found.join(left, "a").join(right, "b").where(F.levenshtein("text_a", "text_b", max_edits) >= 0).select("a", "b")
 
 
+def _grams(lines: DataFrame) -> DataFrame:
+    """``(line, grams, most)`` of the lines long enough for an edited word: hashed runs of words, and how many to index."""
+    split = lines.select("line", F.split("content", _WORD_END).alias("words")).where(F.size("words") >= WORDS_PER_EDIT)
+    # the filter above may be applied after this, so shorter lines get a run too
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (GRAM - 1), F.lit(1)))
+    runs = F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, GRAM)))
+    most = F.floor(F.size("words") / WORDS_PER_EDIT).cast("int") * GRAM + 1
+    return split.select("line", F.array_distinct(runs).alias("grams"), most.alias("most"))
+
+
+def _meetings(lines: DataFrame) -> DataFrame:
+    """``(gram, line)``: the runs of words under which two or more lines are indexed."""
+    # before a plain explode, Spark would compute the runs once more to see if there are any
+    keys = _grams(lines).select("line", F.explode_outer(F.slice(F.sort_array("grams"), F.lit(1), F.col("most"))).alias("gram"))
+    keys, common = materialize(keys, "line-grams"), None
+    while True:
+        met = materialize(keys.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-grams")
+        more = met.where(F.col("n") > FEW_LINES).select("gram")
+        if common is not None:
+            more = more.join(common, "gram", "left_anti")
+        more = materialize(more, "common-grams")
+        if more.isEmpty():
+            return materialize(keys.join(met.select("gram"), "gram"), "line-meetings")
+        # the other lines have the same first runs in the new order
+        crowded = keys.join(F.broadcast(more) if more.count() <= BROADCAST_ROWS else more, "gram", "left_semi")
+        crowded = materialize(crowded.select("line").distinct(), "crowded-lines")
+        common = more if common is None else common.unionByName(more)
+        late = common.withColumn("late", F.lit(True))
+        late = F.broadcast(late) if late.count() <= BROADCAST_ROWS else late
+        ranked = _grams(_only(lines, crowded)).select("line", "most", F.explode_outer("grams").alias("gram")).join(late, "gram", "left")
+        in_order = Window.partitionBy("line").orderBy(F.col("late").isNotNull(), "gram")
+        moved = ranked.withColumn("rank", F.row_number().over(in_order)).where("rank <= most").select("line", "gram")
+        keys = keys.join(crowded, "line", "left_anti").unionByName(materialize(moved, "moved-grams"))
+
+
+def _few_words_apart(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``b`` of those ``pairs`` (``a, b``) that are similar by their words.
+
+    Each word becomes one character, by two hashes in turn, so that the edit
+    distance of strings counts words.
+    """
+    pairs = materialize(pairs.distinct(), "word-pairs")
+    words = F.split("content", _WORD_END)
+
+    def signs(seed: int) -> Column:
+        def code(word: Column) -> Column:
+            return F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(50_000)) + 256), 4, "0")
+
+        return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+
+    named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    texts = _only(lines, named).select("line", signs(0).alias("x"), signs(1).alias("y"))
+    texts = materialize(texts, "words-to-compare")
+    left, right = (texts.select(F.col("line").alias(c), F.col("x").alias(f"x_{c}"), F.col("y").alias(f"y_{c}")) for c in "ab")
+    edits = f"cast(least(length(x_a), length(x_b)) div {WORDS_PER_EDIT} as int)"
+    near = F.expr(f"levenshtein(x_a, x_b, {edits}) >= 0 AND levenshtein(y_a, y_b, {edits}) >= 0")
+    return materialize(pairs.join(left, "a").join(right, "b").where(near).select("b").distinct(), "reworded-lines")
+
+
+def reworded_lines(lines: DataFrame) -> DataFrame:
+    """Those of the distinct ``lines`` (``line, content, first``) that are similar by their words to one with a smaller ``first``."""
+    met = _meetings(lines)
+    met = materialize(met.join(_only(lines.select("line", "first"), met.select("line").distinct()), "line"), "placed-meetings")
+    earliest = met.groupBy("gram").agg(F.min(F.struct("first", "line")).alias("earliest"))
+    led = met.join(earliest, "gram").select(F.col("earliest.line").alias("a"), F.col("line").alias("b")).where("a != b")
+    found = _few_words_apart(led, lines)
+    left = met.join(found.withColumnRenamed("b", "line"), "line", "left_anti").select("gram", F.col("line").alias("b"), F.col("first").alias("first_b"))
+    others = met.withColumnRenamed("line", "a").join(left, "gram").where(F.col("first") < F.col("first_b")).select("a", "b")
+    return found.unionByName(_few_words_apart(others, lines)).select(F.col("b").alias("line"))
+
+
 def _only(lines: DataFrame, named: DataFrame) -> DataFrame:
     """``lines`` in ``named``; up to ``BROADCAST_ROWS`` names go to every executor, so that texts stay where they are."""
     named = materialize(named, "line-names")
@@ -124,10 +209,13 @@ def _removed_places(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     distinct = materialize(
         distinct.withColumns({"line": F.monotonically_increasing_id(), "length": F.char_length("content")}), "distinct-lines"
     )
-    pairs = materialize(similar_lines(distinct.select("line", "content", "length"), max_edits), "similar-lines")
+    # an edited character changes two words at most, which longer lines may differ in anyway
+    short = F.size(F.split("content", _WORD_END)) <= (2 * WORDS_PER_EDIT + 1) * max_edits
+    pairs = materialize(similar_lines(distinct.where(short).select("line", "content", "length"), max_edits), "similar-lines")
     firsts = _only(distinct.select("line", "first"), pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
     a, b = (firsts.select(F.col("line").alias(c), F.col("first").alias(f"first_{c}")) for c in "ab")
     later = pairs.join(a, "a").join(b, "b").select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line"))
+    later = later.unionByName(reworded_lines(distinct))
     known = distinct.select("hash", "hash2", "line", "first").join(later.distinct().withColumn("near", F.lit(True)), "line", "left")
     known = materialize(known.select("hash", "hash2", "near", F.col("first").getField(ROW_KEY).alias("row"), F.col("first.place").alias("at")), "line-origins")
     repeated = F.col("near") | (F.col(ROW_KEY) != F.col("row")) | (F.col("place") != F.col("at"))
