@@ -1,7 +1,7 @@
 """A training corpus from raw documents: each stage works on what the one before it kept.
 
-Documents in no known language go, then lines that repeat across documents,
-then near duplicates but for one of each group, then documents that hold
+Documents without a letter go, then lines that repeat across documents, then
+near duplicates but for one of each group, then documents that hold
 passages of the benchmark.  What is left is packed into training sequences.
 """
 
@@ -15,7 +15,7 @@ from heatnet.plans.store import materialize
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach."""
+    """Documents with a letter, if any language is labelled; those in a language without labels stay."""
     return language.in_known_language(docs, language.fit(docs.where(~held_out(docs["doc_id"], 4))))
 
 

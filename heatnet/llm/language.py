@@ -147,6 +147,10 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` less the undetermined rows; an ambiguous text stays, as it is in one of two known languages."""
+    """``docs`` less the undetermined rows.
+
+    An ambiguous text stays, and so does one in a language that was not
+    learned, as it counts as the nearest of the learned ones.
+    """
     docs = with_row_key(docs)
     return without_rows(docs, identify(docs, model).where(F.col("lang_pred") == UNDETERMINED))
