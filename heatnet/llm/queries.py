@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatnet.llm import archive, decontamination, exact_dedup, language, line_dedup, packing, secret_scan, sharding, simhash, suffix_tree
+from heatnet.llm import archive, decontamination, exact_dedup, language, line_dedup, packing, secret_scan, sharding, simhash, suffix_tree, url_filter, vector_codes
 from heatnet.llm.common import ROW_KEY, held_out
 from heatnet.session import scratch_path
 
 SHARD_BYTES = 64 << 20
+URL_RULES = (
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -72,3 +79,15 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document less the lines that stand, up to one edit, earlier in the corpus."""
     return line_dedup.repeated_lines(_table(spark, base, "documents"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable vector's code and error, with the error of its label and a digest of the codebooks."""
+    codes, codebook = vector_codes.compress(_table(spark, base, "embeddings"))
+    found = vector_codes.with_label_error(codes).select("vec_id", "code", "error", "label_error")
+    return found.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(codebook)))
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's URL with the verdict of the listed rules or of those mined from them."""
+    return url_filter.judge_urls(_table(spark, base, "pages"), URL_RULES)
