@@ -18,8 +18,9 @@ few lines; none are left out.
 
 An edited word changes at most ``GRAM`` of a line's runs of ``GRAM`` words.  So
 if each line is indexed under its first runs in a common order, one more than
-the edits can change, similar lines meet in one of them.  The order is by hash,
-with runs that many lines are indexed under at its end.  Lines that still meet
+the edits can change, similar lines meet in one of them.  The order is by hash.
+Lines that meet many others in a run are indexed once more among themselves, with
+the runs that many of them have at the end of the order.  Lines that still meet
 many others are mostly copies of one text: each is compared with the earliest
 first, and with the others only if it differs from that.
 
@@ -46,8 +47,11 @@ FINER = 8
 MOST_CHOICES = 2000
 WORDS_PER_EDIT = 16
 GRAM = 5
+SAMPLE = 16
+SALTS = 64
 # a word ends at a blank, and after each character of the scripts without blanks
-_WORD_END = " |(?<=[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff])"
+_UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff]"
+_WORD_END = f" |(?<={_UNSPACED})"
 _REMOVED = "__removed"
 _WAYS = "array<struct<number:int,longer:int,indexed:boolean,runs:array<struct<start:int,end:int,shift:int>>>>"
 
@@ -115,39 +119,58 @@ def similar_lines(lines: DataFrame, max_edits: int = 1) -> DataFrame:
     return found.join(left, "a").join(right, "b").where(F.levenshtein("text_a", "text_b", max_edits) >= 0).select("a", "b")
 
 
+def _words() -> Column:
+    """The words of ``content``; most lines have no script without blanks, for which a plain split is much faster."""
+    return F.when(F.rlike("content", F.lit(_UNSPACED)), F.split("content", _WORD_END)).otherwise(F.split("content", " "))
+
+
 def _grams(lines: DataFrame) -> DataFrame:
-    """``(line, grams, most)`` of the lines long enough for an edited word: hashed runs of words, and how many to index."""
-    split = lines.select("line", F.split("content", _WORD_END).alias("words")).where(F.size("words") >= WORDS_PER_EDIT)
-    # the filter above may be applied after this, so shorter lines get a run too
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (GRAM - 1), F.lit(1)))
-    runs = F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, GRAM)))
-    most = F.floor(F.size("words") / WORDS_PER_EDIT).cast("int") * GRAM + 1
-    return split.select("line", F.array_distinct(runs).alias("grams"), most.alias("most"))
+    """``(line, grams, most)``: hashed runs of words and how many to index, none of lines too short for an edited word.
+
+    Take ``grams`` apart with ``explode_outer``: before a plain ``explode`` Spark
+    tests whether there are any, and computes all words again for each run to do so.
+    """
+    hashed = lines.select("line", F.transform(_words(), lambda word: F.xxhash64(word)).alias("words"))
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - (GRAM - 1), F.lit(1)))
+    runs = F.transform(starts, lambda word, at: F.xxhash64(word, *(F.get("words", at + n) for n in range(1, GRAM))))
+    most = F.when(F.size("words") < WORDS_PER_EDIT, 0).otherwise(F.floor(F.size("words") / WORDS_PER_EDIT).cast("int") * GRAM + 1)
+    return hashed.select("line", F.array_distinct(runs).alias("grams"), most.alias("most"))
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """Stored ``rows``, sent to every executor if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _common(grams: DataFrame, name: str) -> DataFrame:
+    """``(gram, common)``: the runs that more than ``FEW_LINES`` of the lines have, by the count in one line of ``SAMPLE``."""
+    sample = grams.where(F.pmod(F.xxhash64("line"), F.lit(SAMPLE)) == 0).select(F.explode_outer("grams").alias("gram"))
+    counts = sample.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > FEW_LINES // SAMPLE)
+    return materialize(counts.select("gram", F.lit(True).alias("common")), name)
+
+
+def _shared(keys: DataFrame, name: str) -> DataFrame:
+    """``(gram, line, crowded)`` of the ``keys`` (``gram, line, common``) that two or more lines have.
+
+    Common runs are dealt to many tasks, as it is known that many lines have them.
+    """
+    salt = F.when(F.col("common"), F.pmod(F.xxhash64("line"), F.lit(SALTS))).otherwise(0)
+    counted = keys.withColumn("salt", salt).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram", "salt")))
+    crowded = F.coalesce("common", F.lit(False)) | (F.col("n") > FEW_LINES)
+    return materialize(counted.where(crowded | (F.col("n") > 1)).select("gram", "line", crowded.alias("crowded")), name)
 
 
 def _meetings(lines: DataFrame) -> DataFrame:
     """``(gram, line)``: the runs of words under which two or more lines are indexed."""
-    # before a plain explode, Spark would compute the runs once more to see if there are any
-    keys = _grams(lines).select("line", F.explode_outer(F.slice(F.sort_array("grams"), F.lit(1), F.col("most"))).alias("gram"))
-    keys, common = materialize(keys, "line-grams"), None
-    while True:
-        met = materialize(keys.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-grams")
-        more = met.where(F.col("n") > FEW_LINES).select("gram")
-        if common is not None:
-            more = more.join(common, "gram", "left_anti")
-        more = materialize(more, "common-grams")
-        if more.isEmpty():
-            return materialize(keys.join(met.select("gram"), "gram"), "line-meetings")
-        # the other lines have the same first runs in the new order
-        crowded = keys.join(F.broadcast(more) if more.count() <= BROADCAST_ROWS else more, "gram", "left_semi")
-        crowded = materialize(crowded.select("line").distinct(), "crowded-lines")
-        common = more if common is None else common.unionByName(more)
-        late = common.withColumn("late", F.lit(True))
-        late = F.broadcast(late) if late.count() <= BROADCAST_ROWS else late
-        ranked = _grams(_only(lines, crowded)).select("line", "most", F.explode_outer("grams").alias("gram")).join(late, "gram", "left")
-        in_order = Window.partitionBy("line").orderBy(F.col("late").isNotNull(), "gram")
-        moved = ranked.withColumn("rank", F.row_number().over(in_order)).where("rank <= most").select("line", "gram")
-        keys = keys.join(crowded, "line", "left_anti").unionByName(materialize(moved, "moved-grams"))
+    grams = _grams(lines)
+    keys = grams.select("line", F.explode_outer(F.slice(F.sort_array("grams"), F.lit(1), F.col("most"))).alias("gram")).where("gram IS NOT NULL")
+    met = _shared(keys.join(_small(_common(grams, "common-grams")), "gram", "left"), "line-meetings")
+    again = materialize(_grams(_only(lines, met.where("crowded").select("line").distinct())), "crowded-lines")
+    late = _small(_common(again, "late-grams"))
+    ranked = again.select("line", "most", F.explode_outer("grams").alias("gram")).join(late, "gram", "left")
+    in_order = Window.partitionBy("line").orderBy(F.col("common").isNotNull(), "gram")
+    moved = ranked.withColumn("rank", F.row_number().over(in_order)).where("rank <= most").select("gram", "line", "common")
+    return met.where("NOT crowded").unionByName(_shared(moved, "crowded-meetings")).select("gram", "line")
 
 
 def _few_words_apart(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -157,13 +180,12 @@ def _few_words_apart(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     distance of strings counts words.
     """
     pairs = materialize(pairs.distinct(), "word-pairs")
-    words = F.split("content", _WORD_END)
 
     def signs(seed: int) -> Column:
         def code(word: Column) -> Column:
             return F.lpad(F.hex(F.pmod(F.xxhash64(F.lit(seed), word), F.lit(50_000)) + 256), 4, "0")
 
-        return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+        return F.decode(F.unhex(F.array_join(F.transform(_words(), code), "")), "UTF-16BE")
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
     texts = _only(lines, named).select("line", signs(0).alias("x"), signs(1).alias("y"))
@@ -192,34 +214,36 @@ def _only(lines: DataFrame, named: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(named) if named.count() <= BROADCAST_ROWS else named, "line", "left_semi")
 
 
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\x0b\f\r"))
+
+
 def _removed_places(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``(row key, removed)``: the places, from 0, of the lines that each row of ``docs`` loses."""
-    places = docs.select(
-        ROW_KEY, F.col("doc_id").cast("long"), F.posexplode(F.split(F.col("text").cast("string"), "\n", -1)).alias("place", "content")
-    )
-    content = F.trim("content", F.lit(" \t\x0b\f\r"))
-    lines = (
-        places.withColumn("content", content)
-        .withColumn("length", F.char_length("content"))
-        .where(F.col("length") >= min_chars)
-        .withColumns({"hash": F.xxhash64("content"), "hash2": F.xxhash64(F.lit(1), "content")})
-    )
+    texts = docs.select(ROW_KEY, F.col("doc_id").cast("long"), F.split(F.col("text").cast("string"), "\n", -1).alias("lines"))
+    places = texts.select(ROW_KEY, "doc_id", F.posexplode("lines").alias("place", "content")).withColumn("content", _trimmed(F.col("content")))
+    hashes = F.xxhash64("content").alias("hash"), F.xxhash64(F.lit(1), "content").alias("hash2")
+    places = places.where(F.char_length("content") >= min_chars).select(ROW_KEY, "doc_id", "place", *hashes)
+    places = materialize(places, "line-places")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY, "place")
-    distinct = lines.groupBy("hash", "hash2").agg(F.min(place).alias("first"), F.min("content").alias("content"))
-    distinct = materialize(
-        distinct.withColumns({"line": F.monotonically_increasing_id(), "length": F.char_length("content")}), "distinct-lines"
-    )
+    origins = places.groupBy("hash", "hash2").agg(F.min(place).alias("first"))
+    origins = materialize(origins.withColumn("line", F.monotonically_increasing_id()), "line-origins")
+    # each text is read where it first stands, so that none need be moved to find equal ones
+    new = origins.groupBy(F.col("first").getField(ROW_KEY).alias(ROW_KEY)).agg(F.collect_list(F.struct("line", "first")).alias("new"))
+    new = texts.select(ROW_KEY, "lines").join(_small(materialize(new, "new-lines")), ROW_KEY).select("lines", F.explode("new").alias("new"))
+    distinct = new.select("new.line", "new.first", _trimmed(F.get("lines", F.col("new.first.place"))).alias("content"))
+    distinct = materialize(distinct.withColumn("length", F.char_length("content")), "distinct-lines")
     # an edited character changes two words at most, which longer lines may differ in anyway
-    short = F.size(F.split("content", _WORD_END)) <= (2 * WORDS_PER_EDIT + 1) * max_edits
+    short = F.size(_words()) <= (2 * WORDS_PER_EDIT + 1) * max_edits
     pairs = materialize(similar_lines(distinct.where(short).select("line", "content", "length"), max_edits), "similar-lines")
     firsts = _only(distinct.select("line", "first"), pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
     a, b = (firsts.select(F.col("line").alias(c), F.col("first").alias(f"first_{c}")) for c in "ab")
     later = pairs.join(a, "a").join(b, "b").select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("line"))
-    later = later.unionByName(reworded_lines(distinct))
-    known = distinct.select("hash", "hash2", "line", "first").join(later.distinct().withColumn("near", F.lit(True)), "line", "left")
-    known = materialize(known.select("hash", "hash2", "near", F.col("first").getField(ROW_KEY).alias("row"), F.col("first.place").alias("at")), "line-origins")
+    later = materialize(later.unionByName(reworded_lines(distinct)).distinct(), "later-lines")
+    known = origins.join(_small(later).withColumn("near", F.lit(True)), "line", "left")
+    known = known.select("hash", "hash2", "near", F.col("first").getField(ROW_KEY).alias("row"), F.col("first.place").alias("at"))
     repeated = F.col("near") | (F.col(ROW_KEY) != F.col("row")) | (F.col("place") != F.col("at"))
-    found = lines.select(ROW_KEY, "place", "hash", "hash2").join(known, ["hash", "hash2"]).where(repeated)
+    found = places.join(known, ["hash", "hash2"]).where(repeated)
     return materialize(found.groupBy(ROW_KEY).agg(F.collect_set("place").alias(_REMOVED)), "repeated-lines")
 
 
