@@ -149,28 +149,27 @@ def _common(grams: DataFrame, name: str) -> DataFrame:
     return materialize(counts.select("gram", F.lit(True).alias("common")), name)
 
 
-def _shared(keys: DataFrame, name: str) -> DataFrame:
-    """``(gram, line, crowded)`` of the ``keys`` (``gram, line, common``) that two or more lines have.
-
-    Common runs are dealt to many tasks, as it is known that many lines have them.
-    """
-    salt = F.when(F.col("common"), F.pmod(F.xxhash64("line"), F.lit(SALTS))).otherwise(0)
-    counted = keys.withColumn("salt", salt).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram", "salt")))
-    crowded = F.coalesce("common", F.lit(False)) | (F.col("n") > FEW_LINES)
-    return materialize(counted.where(crowded | (F.col("n") > 1)).select("gram", "line", crowded.alias("crowded")), name)
-
-
 def _meetings(lines: DataFrame) -> DataFrame:
     """``(gram, line)``: the runs of words under which two or more lines are indexed."""
     grams = _grams(lines)
-    keys = grams.select("line", F.explode_outer(F.slice(F.sort_array("grams"), F.lit(1), F.col("most"))).alias("gram")).where("gram IS NOT NULL")
-    met = _shared(keys.join(_small(_common(grams, "common-grams")), "gram", "left"), "line-meetings")
+    first = F.slice(F.sort_array("grams"), F.lit(1), F.col("most"))
+    keys = grams.select("line", F.explode_outer(first).alias("gram")).where("gram IS NOT NULL")
+    # lines with a common run are indexed again, so all that counts here is that they have one: they are dealt to many tasks
+    keys = keys.join(_small(_common(grams, "common-grams")), "gram", "left")
+    keys = keys.select(F.when(F.col("common"), F.pmod(F.xxhash64("line"), F.lit(SALTS))).otherwise(F.col("gram")).alias("gram"), "line")
+    met = keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram")))
+    crowded = F.col("gram").between(0, SALTS - 1) | (F.col("n") > FEW_LINES)
+    met = materialize(met.where(crowded | (F.col("n") > 1)).select("gram", "line", crowded.alias("crowded")), "line-meetings")
+
     again = materialize(_grams(_only(lines, met.where("crowded").select("line").distinct())), "crowded-lines")
-    late = _small(_common(again, "late-grams"))
-    ranked = again.select("line", "most", F.explode_outer("grams").alias("gram")).join(late, "gram", "left")
-    in_order = Window.partitionBy("line").orderBy(F.col("common").isNotNull(), "gram")
-    moved = ranked.withColumn("rank", F.row_number().over(in_order)).where("rank <= most").select("gram", "line", "common")
-    return met.where("NOT crowded").unionByName(_shared(moved, "crowded-meetings")).select("gram", "line")
+    late = again.select("line", F.explode_outer("grams").alias("gram")).join(_small(_common(again, "late-grams")), "gram")
+    late = materialize(late.groupBy("line").agg(F.collect_list("gram").alias("late")), "late-grams-of-lines")
+    ordered = again.join(late, "line", "left").withColumn("late", F.coalesce("late", F.array().cast("array<long>")))
+    ordered = ordered.withColumn("grams", F.concat(F.sort_array(F.array_except("grams", "late")), F.sort_array("late")))
+    moved = ordered.select("line", F.explode_outer(F.slice("grams", F.lit(1), F.col("most"))).alias("gram")).where("gram IS NOT NULL")
+    moved = materialize(moved, "moved-grams")
+    shared = materialize(moved.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"), "shared-grams")
+    return met.where("NOT crowded").select("gram", "line").unionByName(moved.join(_small(shared), "gram").select("gram", "line"))
 
 
 def _few_words_apart(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -229,9 +228,11 @@ def _removed_places(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     origins = places.groupBy("hash", "hash2").agg(F.min(place).alias("first"))
     origins = materialize(origins.withColumn("line", F.monotonically_increasing_id()), "line-origins")
     # each text is read where it first stands, so that none need be moved to find equal ones
-    new = origins.groupBy(F.col("first").getField(ROW_KEY).alias(ROW_KEY)).agg(F.collect_list(F.struct("line", "first")).alias("new"))
-    new = texts.select(ROW_KEY, "lines").join(_small(materialize(new, "new-lines")), ROW_KEY).select("lines", F.explode("new").alias("new"))
-    distinct = new.select("new.line", "new.first", _trimmed(F.get("lines", F.col("new.first.place"))).alias("content"))
+    new = origins.select(F.col("first").getField(ROW_KEY).alias(ROW_KEY), F.struct("line", "first.place").alias("new"))
+    new = new.groupBy(ROW_KEY).agg(F.collect_list("new").alias("new"))
+    new = F.broadcast(new) if origins.count() <= BROADCAST_ROWS else new
+    distinct = texts.join(new, ROW_KEY).select(ROW_KEY, "doc_id", "lines", F.explode("new").alias("new")).withColumn("place", F.col("new.place"))
+    distinct = distinct.select("new.line", place.alias("first"), _trimmed(F.get("lines", "place")).alias("content"))
     distinct = materialize(distinct.withColumn("length", F.char_length("content")), "distinct-lines")
     # an edited character changes two words at most, which longer lines may differ in anyway
     short = F.size(_words()) <= (2 * WORDS_PER_EDIT + 1) * max_edits
