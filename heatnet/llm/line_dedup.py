@@ -198,13 +198,19 @@ def _few_words_apart(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 def reworded_lines(lines: DataFrame) -> DataFrame:
     """Those of the distinct ``lines`` (``line, content, first``) that are similar by their words to one with a smaller ``first``."""
     met = _meetings(lines)
-    met = materialize(met.join(_only(lines.select("line", "first"), met.select("line").distinct()), "line"), "placed-meetings")
-    earliest = met.groupBy("gram").agg(F.min(F.struct("first", "line")).alias("earliest"))
-    led = met.join(earliest, "gram").select(F.col("earliest.line").alias("a"), F.col("line").alias("b")).where("a != b")
-    found = _few_words_apart(led, lines)
-    left = met.join(found.withColumnRenamed("b", "line"), "line", "left_anti").select("gram", F.col("line").alias("b"), F.col("first").alias("first_b"))
-    others = met.withColumnRenamed("line", "a").join(left, "gram").where(F.col("first") < F.col("first_b")).select("a", "b")
-    return found.unionByName(_few_words_apart(others, lines)).select(F.col("b").alias("line"))
+    placed = _only(lines, met.select("line").distinct()).select("line", F.struct("first", "line", F.size(_words()).alias("words")).alias("at"))
+    met = materialize(met.join(placed, "line").select("gram", "at"), "placed-meetings")
+
+    def pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """The lines ``a`` and ``b`` that meet, less those whose numbers of words differ by too much."""
+        both = earlier.select("gram", F.col("at").alias("a")).join(later.select("gram", F.col("at").alias("b")), "gram")
+        edits = F.floor(F.least("a.words", "b.words") / WORDS_PER_EDIT)
+        near = (F.col("a.first") < F.col("b.first")) & (F.abs(F.col("a.words") - F.col("b.words")) <= edits)
+        return both.where(near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
+
+    found = _few_words_apart(pairs(met.groupBy("gram").agg(F.min("at").alias("at")), met), lines)
+    left = met.join(found.select(F.col("b").alias("found")), F.col("at.line") == F.col("found"), "left_anti")
+    return found.unionByName(_few_words_apart(pairs(met, left), lines)).select(F.col("b").alias("line"))
 
 
 def _only(lines: DataFrame, named: DataFrame) -> DataFrame:
