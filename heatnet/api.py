@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heatnet import registry as R
 from heatnet.functions.reproject import from_network
-from heatnet.plans import audit, features, map_answer, network, reports, trace, zones
+from heatnet.plans import audit, features, map_answer, network, reports, supply, trace, zones
 from heatnet.plans.failure import Answers, answers_for, barrier_points, nearest_nodes, request_status
 from heatnet.sources.layers import load_tables
 
@@ -130,6 +130,11 @@ def zone_boundary_valves(spark: SparkSession, base: str) -> DataFrame:
     return zones.zone_boundary_valves(_z(spark, base), _t(spark, base))
 
 
+def new_valve_sites(spark: SparkSession, base: str) -> DataFrame:
+    """For each zone, where one new valve would shrink the largest outage most."""
+    return zones.new_valve_sites(_z(spark, base))
+
+
 def zone_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate quantiles and exact maximum of zone sizes."""
     return audit.zone_size_quantiles(_z(spark, base))
@@ -237,11 +242,12 @@ def trace_added_barrier(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def directed_trace(spark: SparkSession, base: str, max_rows: int = 10000) -> DataFrame:
-    """Downstream search along drawing direction from every pipe piece a request hits."""
+def directed_trace(spark: SparkSession, base: str, max_rows: int = 10000, force_open: tuple[int, ...] = ()) -> DataFrame:
+    """Downstream search along drawing direction from every pipe piece a request hits; it passes the nodes ``force_open``."""
     a = _a(spark, base)
     starts = a.hits.select("id_elemento", "piece").distinct()
-    return trace.directed_trace(a.network, starts, max_rows)
+    opened = a.network.nodes.where(F.col("id_nodo").isin(*force_open)) if force_open else None
+    return trace.directed_trace(a.network, starts, max_rows, opened)
 
 
 def request_hotspots(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
@@ -333,6 +339,23 @@ def attribute_completeness(spark: SparkSession, base: str) -> DataFrame:
     return audit.attribute_completeness(_t(spark, base))
 
 
+# Supply ----------------------------------------------------------------------
+
+def supply_distance(spark: SparkSession, base: str) -> DataFrame:
+    """Pipe length from every customer substation to its nearest plant."""
+    return supply.supply_distance(_net(spark, base))
+
+
+def pipe_heat_load(spark: SparkSession, base: str) -> DataFrame:
+    """Substations and contracted power supplied through every arc."""
+    return supply.pipe_heat_load(_net(spark, base), _t(spark, base))
+
+
+def zone_supply_loss(spark: SparkSession, base: str) -> DataFrame:
+    """What lies outside each zone and loses every path to a plant while the zone is shut."""
+    return supply.zone_supply_loss(_z(spark, base))
+
+
 # Audits ----------------------------------------------------------------------
 
 def network_quality_audit(spark: SparkSession, base: str) -> DataFrame:

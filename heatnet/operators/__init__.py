@@ -1 +1 @@
-"""Distributed building blocks: spatial joins, connected components, ids, BFS."""
+"""Distributed building blocks: spatial joins, connected components, ids, shortest paths."""

@@ -48,11 +48,14 @@ def _key(e: Column, k: str) -> Column:
 
 
 def decoded_payloads(exports: DataFrame) -> DataFrame:
-    """Exports with the payload decoded and parsed: adds ``elements`` (NULL when unreadable)."""
+    """Exports with the payload decoded and parsed: adds ``elements`` (NULL when unreadable).
+
+    The text is read as what an outer array holds, which has to be one array and
+    nothing else.  A null in it is an element without any properties.
+    """
     text = html_unescape(F.col("payload"))
-    parsed = F.from_json(text, ITEMS)
-    readable = text.rlike(r"(?s)^[ \t\r\n]*\[.*\][ \t\r\n]*$") & parsed.isNotNull()
-    return exports.withColumn("elements", F.when(readable, parsed))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(ITEMS), {"allowSingleQuotes": "false"})
+    return exports.withColumn("elements", F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))))
 
 
 def quarantined_payloads(exports: DataFrame) -> DataFrame:

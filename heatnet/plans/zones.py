@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from heatnet import registry as R
 from heatnet.operators.components import connected_components
+from heatnet.operators.cut_vertices import separated_parts
 from heatnet.operators.skew import salted_join
 from heatnet.plans.network import Network, network_for
 from heatnet.plans.store import materialize
@@ -155,3 +156,25 @@ def zone_boundary_valves(z: Zones, t: Tables) -> DataFrame:
         "zone_x", "zone_y", F.row_number().over(in_order).cast("long").alias("ord"),
         "layer", "fid", "tipo", "x", "y", "codice_sap", "sap_id_valvola",
     )
+
+
+def new_valve_sites(z: Zones) -> DataFrame:
+    """For each zone, the plain node where one more valve would shrink the largest outage most, if any does.
+
+    A valve at a node leaves the parts that this node separates from the rest of its
+    zone, and the rest.  Arcs are vertices too, so that each stays with the end it
+    is still joined to.
+    """
+    zoned = z.network.arcs.join(z.arc_zone.where(F.col("zone").isNotNull()), "id_arco")
+    arc = (F.col("id_arco") * 2 + 1).alias("dst")
+    ends = zoned.select(F.explode(F.array_distinct(F.array("da_nodo", "a_nodo"))).alias("id_nodo"), arc)
+    edges = ends.join(z.node_zone, "id_nodo").select((F.col("id_nodo") * 2).alias("src"), "dst")
+    sizes = materialize(zoned.groupBy("zone").agg(F.count(F.lit(1)).alias("zone_arcs")), "zone-sizes")
+    parts = separated_parts(edges, sizes.select((F.col("zone") * 2).alias("v")), zoned.select(arc.alias("v"), F.lit(1).cast("long").alias("arcs")), ["arcs"])
+    cut = parts.where("v % 2 = 0").groupBy(F.expr("v div 2").alias("id_nodo")).agg(F.max("arcs").alias("most"), F.sum("arcs").alias("cut"))
+    plain = z.network.nodes.where(F.col("tipo_nodo") == R.PLAIN).select("id_nodo", "x", "y")
+    sites = cut.join(plain, "id_nodo").join(z.node_zone, "id_nodo").join(sizes, "zone")
+    sites = sites.withColumn("worst_arcs", F.greatest("most", F.col("zone_arcs") - F.col("cut"))).where("worst_arcs < zone_arcs")
+    best = sites.groupBy("zone").agg(F.min(F.struct("worst_arcs", "x", "y", "zone_arcs")).alias("best"))
+    places = z.network.nodes.select(F.col("id_nodo").alias("zone"), F.col("x").alias("zone_x"), F.col("y").alias("zone_y"))
+    return best.join(places, "zone").select("zone_x", "zone_y", "best.x", "best.y", "best.zone_arcs", "best.worst_arcs")

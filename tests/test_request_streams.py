@@ -32,3 +32,11 @@ def test_payloads_at_the_edges(spark):
     rows = [(1, '\n [{"id": "condotta.1234567890123456789"}]\n'), (2, '[{"id": "condotta.1"}] xyz'), (3, '[{"id": "condotta.99999999999999999999"}]')]
     posted = spark.createDataFrame([(k, k, 1, None, p) for k, p in rows], "export_id long, req_id long, operation int, posted_at timestamp, payload string")
     assert {(r.export_id, r.fid) for r in reports.parse_export_payload(posted).collect()} == {(1, 1234567890123456789), (3, None)}
+
+
+def test_only_one_array_is_a_payload(spark):
+    # payloads made up for the test
+    texts = ['[{"id":"a.1"}][{"id":"a.2"}]', '[{"id":"a.1"}],[{"id":"a.2"}]', "[{'id':'a.1'}]", '{"id":"a.1"}', '[{"id":"a.1"}', "1", "", None, "[]", ' [{"id":"a.7"}]\n']
+    posted = spark.createDataFrame([(k, k, 1, None, t) for k, t in enumerate(texts)], "export_id long, req_id long, operation int, posted_at timestamp, payload string")
+    assert [(r.export_id, r.fid) for r in reports.parse_export_payload(posted).collect()] == [(9, 7)]
+    assert {r.export_id for r in reports.quarantined_payloads(posted).collect()} == set(range(8))
