@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatnet import registry as R
-from heatnet.plans import features, map_answer, reports, zones
+from heatnet.plans import features, map_answer, reports, streets, zones
 from heatnet.plans.failure import answer_requests, answers_for, clean_requests
 from heatnet.plans.network import build_network, network_from_tables
 from heatnet.plans.store import materialize
@@ -110,6 +110,27 @@ def zone_build_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/zones")
 
 
+# Street works ----------------------------------------------------------------
+
+def run_street_works(z: zones.Zones, pipes: DataFrame, out_root: str) -> str:
+    """Store the totals of each street, and its lists of devices to close and of substations cut off, sorted by street."""
+    spark = pipes.sparkSession
+    totals, nodes = streets.street_works(z, pipes)
+    folder = f"{out_root.rstrip('/')}/{new_version_name()}"
+    totals.write.parquet(f"{folder}/streets")
+    for kind, name in (("close", "devices_to_close"), ("cut off", "substations_cut")):
+        rows = nodes.where(F.col("kind") == kind).drop("kind")
+        rows.repartitionByRange("street", "x", "y").sortWithinPartitions("street", "x", "y").write.parquet(f"{folder}/{name}")
+    commit(spark, folder)
+    return folder
+
+
+def street_works_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write what roadworks in each street would shut; returns the totals of each street."""
+    folder = run_street_works(zones.zones_for(spark, base), load_tables(spark, base).pipe_sections, scratch_path(spark, "street-works"))
+    return spark.read.parquet(f"{folder}/streets")
+
+
 # Failure answers -------------------------------------------------------------
 
 def run_failure_batch(
