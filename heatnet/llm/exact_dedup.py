@@ -3,7 +3,9 @@
 Texts are equal when they are identical without their blanks.  Sampled
 splitters deal the normalised texts into ranges, each range is sorted (on disk
 where it does not fit in memory), and equal texts stand next to each other,
-where comparing neighbours finds them.
+where comparing neighbours finds them.  Splitters are held by the driver, so
+they are short: the first ``SPLITTER_CHARS`` characters of a text and a hash,
+which deals out texts that begin alike.  Neighbours are compared in full.
 
 The sort key ends in a cell number derived from the row, so the copies of one
 text, be they a third of the corpus, spread over several ranges.  Each range
@@ -24,6 +26,7 @@ from heatnet.plans.store import materialize
 
 BLANKS = " \t\n\x0b\f\r"
 CELLS = 64
+SPLITTER_CHARS = 16
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -41,10 +44,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.pmod(F.col(ROW_KEY), F.lit(CELLS)).cast("int").alias("cell"),
     )
     rank = F.struct((-F.col("length")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    neighbours = Window.partitionBy("content", "cell")
+    splitter = ["start", "hash", "cell"]
+    rows = rows.withColumns({"start": F.substring("content", 1, SPLITTER_CHARS), "hash": F.xxhash64("content")})
+    neighbours = Window.partitionBy(*splitter, "content")
     sorted_rows = (
-        rows.repartitionByRange("content", "cell")
-        .select("row", "doc_id", "content", "cell", rank.alias("rank"))
+        rows.repartitionByRange(*splitter)
+        .select("row", "doc_id", "content", *splitter, rank.alias("rank"))
         .select(
             "row",
             "doc_id",

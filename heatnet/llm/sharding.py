@@ -23,6 +23,7 @@ from heatnet.llm.common import ROW_KEY, with_row_key
 from heatnet.plans.store import materialize
 
 STEP = 10
+FOLDER = "__shard"
 
 
 def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -65,7 +66,7 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int, key: str = "doc_id", text: str = "text") -> None:
-    """Write ``docs`` as Parquet into one folder for each shard."""
+    """Write ``docs`` as Parquet into one folder for each shard, named by the column ``FOLDER``."""
     docs = with_row_key(docs)
-    shards = assign_shards(docs, max_bytes, key, text).select(ROW_KEY, "shard")
-    docs.join(shards, ROW_KEY).drop(ROW_KEY).repartition("shard").write.partitionBy("shard").parquet(path)
+    shards = assign_shards(docs, max_bytes, key, text).select(ROW_KEY, F.col("shard").alias(FOLDER))
+    docs.join(shards, ROW_KEY).drop(ROW_KEY).repartition(FOLDER).write.partitionBy(FOLDER).parquet(path)

@@ -58,6 +58,7 @@ def test_shards_keep_to_the_limit(spark):
 
 
 def test_shards_are_written_as_folders(spark, tmp_path):
-    docs = odd_documents(spark).drop("shard")
+    docs = odd_documents(spark)
     sharding.write_shards(docs, str(tmp_path / "shards"), 2000)
-    assert spark.read.parquet(str(tmp_path / "shards")).count() == docs.count()
+    found = spark.read.parquet(*map(str, (tmp_path / "shards").glob("__shard=*")))
+    assert found.columns == docs.columns and found.count() == docs.count()
