@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatnet import registry as R
-from heatnet.plans import features, map_answer, reports, streets, zones
-from heatnet.plans.failure import answer_requests, answers_for, clean_requests
+from heatnet.plans import exposure, features, incidents, map_answer, reports, streets, zones
+from heatnet.plans.failure import Answers, answer_requests, answers_for, clean_requests
 from heatnet.plans.network import build_network, network_from_tables
 from heatnet.plans.store import materialize
 from heatnet.session import commit, exists, latest_committed, new_version_name, scratch_path
@@ -175,6 +175,56 @@ def map_answer_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/types").drop("type_no")
 
 
+# Incidents and exposure --------------------------------------------------------
+
+def run_incident_log(a: Answers, out_root: str, metres: float = incidents.METRES, hours: float = incidents.HOURS) -> str:
+    """Store the incidents behind answered requests, each request with its incident, and the substations each cut off."""
+    spark = a.trace.sparkSession
+    members = materialize(incidents.group_requests(incidents.request_places(a), metres, hours), "incident-members")
+    arcs, substations = incidents.cut_off(a, members)
+    folder = f"{out_root.rstrip('/')}/{new_version_name()}"
+    members.write.parquet(f"{folder}/requests")
+    substations.write.parquet(f"{folder}/substations_cut")
+    incidents.incident_totals(members, arcs, spark.read.parquet(f"{folder}/substations_cut")).write.parquet(f"{folder}/incidents")
+    commit(spark, folder)
+    return folder
+
+
+def incident_log_job(spark: SparkSession, base: str) -> DataFrame:
+    """Group the whole request log into incidents; returns one row per incident."""
+    folder = run_incident_log(answers_for(spark, base), scratch_path(spark, "incidents"))
+    return spark.read.parquet(f"{folder}/incidents")
+
+
+def run_exposure_summaries(a: Answers, out_root: str) -> str:
+    """Add newly answered requests to the stored daily summaries of exposed substations.
+
+    Requests that were counted before change nothing, and a late one changes its own day only.
+    """
+    spark = a.trace.sparkSession
+    last = latest_committed(spark, out_root)
+    counted = exposure.accepted_days(a)
+    if last is not None:
+        known = spark.read.parquet(f"{last}/requests")
+        counted = counted.join(known, "req_id", "left_anti")
+    counted = materialize(counted, "newly-counted")
+    days = exposure.daily_summaries(a, counted)
+    if last is not None:
+        counted = known.unionByName(counted)
+        days = exposure.merge_summaries(spark.read.parquet(f"{last}/days"), days)
+    folder = f"{out_root.rstrip('/')}/{new_version_name()}"
+    counted.write.parquet(f"{folder}/requests")
+    days.write.parquet(f"{folder}/days")
+    commit(spark, folder)
+    return folder
+
+
+def substations_exposed_period(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct substations exposed in each month and year, from stored daily summaries."""
+    days = spark.read.parquet(run_exposure_summaries(answers_for(spark, base), scratch_path(spark, "exposure")) + "/days")
+    return exposure.exposed_in(days, exposure.months_and_years(days))
+
+
 # Export reports ----------------------------------------------------------------
 
 def _text_lines(df: DataFrame, folder: str) -> None:
