@@ -147,7 +147,7 @@ def section_endpoints(sections: DataFrame) -> DataFrame:
     )
 
 
-def _type_condition(d: R.DeviceType) -> Column:
+def type_condition(d: R.DeviceType) -> Column:
     cond = F.lit(True)
     if d.gtype_id is not None:
         cond = cond & (F.col("gtype_id") == d.gtype_id)
@@ -167,7 +167,7 @@ def typed_layer(layer: DataFrame, name: str, types: tuple[R.DeviceType, ...] = R
     tipo = precedence = None
     any_kind = F.lit(False)
     for prec, d in kinds:
-        cond = _type_condition(d)
+        cond = type_condition(d)
         tipo = F.when(cond, F.lit(d.tipo)) if tipo is None else tipo.when(cond, F.lit(d.tipo))
         precedence = F.when(cond, F.lit(prec)) if precedence is None else precedence.when(cond, F.lit(prec))
         any_kind = any_kind | cond

@@ -58,26 +58,50 @@ SYMBOL = {d.tipo: d.simbolo for d in DEVICE_TYPES}
 SYMBOL[BARRIER] = "barr"
 SYMBOL[PIPE] = ""
 
-CHAMBER_TYPES = tuple(d.tipo for d in DEVICE_TYPES if d.layer == "network_components")
-INSTALLATION_TYPES = ("stazione di pompaggio", "centrale")
+
+# Columns that hold an asset's code, in the layers and in the ERP tables.
+ASSET_CODE = "codice_sap"
+ERP_CODE = "sap_id"
 
 
 @dataclass(frozen=True)
 class LayerAttributes:
-    """Attributes that the map shows for a layer's elements; those in ``erp`` come from ERP rows by asset code."""
+    """Attributes that the map shows for a layer's elements; those in ``erp`` come from ERP rows by asset code.
+
+    An element is shown once for each of its ERP rows that meet ``erp_condition``,
+    or once without ERP attributes if it has no ERP row at all.
+    """
 
     own: tuple[str, ...] = ()
     erp: tuple[str, ...] = ()
     erp_table: str | None = None
     erp_condition: str = "true"
+    # ERP rows alike in ``erp`` are shown once, with their number under this name
+    count_alike: str | None = None
+    # the number of ERP rows behind all elements with the same asset code is shown under this name
+    count_code: str | None = None
+    # operators can open these elements, which are then marked as left out of the answer
+    can_open: bool = False
+    # all of these names in the map's order, if it is another than the above
+    order: tuple[str, ...] = ()
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return (*self.own, *self.erp, *filter(None, (self.count_alike, self.count_code)))
 
 
 LAYER_ATTRIBUTES = {
     "pipe_sections": LayerAttributes(("street_name", "codice_sap", "id_diametro_value", "id_materiale_value", "profondita")),
-    "isolation_devices": LayerAttributes(("codice_sap",), ("sap_indirizzo", "sap_id_valvola"), "erp_valve_records"),
-    "network_components": LayerAttributes(("codice_sap",), ("sap_indirizzo",), "erp_valve_records"),
+    "isolation_devices": LayerAttributes(
+        ("codice_sap",), ("sap_indirizzo", "sap_id_valvola"), "erp_valve_records",
+        can_open=True, order=("sap_indirizzo", "sap_id_valvola", "codice_sap"),
+    ),
+    "network_components": LayerAttributes(
+        ("codice_sap",), ("sap_indirizzo",), "erp_valve_records", count_alike="cont", order=("sap_indirizzo", "codice_sap", "cont")
+    ),
     "service_points": LayerAttributes(
-        ("codice_sap",), ("sap_indirizzo", "sap_num_sst", "sap_vol"), "erp_service_records", "sap_num_sst IS NOT NULL"
+        ("codice_sap",), ("sap_indirizzo", "sap_num_sst", "sap_vol"), "erp_service_records", "sap_num_sst IS NOT NULL",
+        count_code="somma", order=("sap_indirizzo", "sap_num_sst", "codice_sap", "sap_vol", "somma"),
     ),
     "installations": LayerAttributes(("street_name", "nomeasset", "descrizione")),
 }
