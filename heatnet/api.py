@@ -410,13 +410,13 @@ def fill_sensitivity(spark: SparkSession, base: str) -> DataFrame:
 def report_volume(spark: SparkSession, base: str) -> DataFrame:
     """Listed substations and total heated volume of each substation report."""
     t = _t(spark, base)
-    return reports.report_volume(t.export_requests, t)
+    return reports.report_volume(t.export_requests, reports.substation_rows(t.export_requests, t))
 
 
 def report_histograms(spark: SparkSession, base: str) -> DataFrame:
     """Counts of substation report rows by user kind, supply kind and sensitivity."""
     t = _t(spark, base)
-    return reports.report_histograms(t.export_requests, t)
+    return reports.report_histograms(reports.substation_rows(t.export_requests, t))
 
 
 def report_components(spark: SparkSession, base: str) -> DataFrame:

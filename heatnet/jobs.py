@@ -253,9 +253,10 @@ def run_export_reports(spark: SparkSession, base: str, out_root: str) -> str:
     ex = t.export_requests
     folder = f"{out_root.rstrip('/')}/{new_version_name()}"
     reports.quarantined_payloads(ex).write.parquet(f"{folder}/rejected")
-    _text_lines(reports.substation_report(ex, t), f"{folder}/substations")
-    reports.report_volume(ex, t).write.parquet(f"{folder}/substation_totals")
-    reports.report_histograms(ex, t).write.parquet(f"{folder}/substation_histograms")
+    rows = materialize(reports.substation_rows(ex, t), "substation-rows")
+    _text_lines(reports.substation_report(ex, rows), f"{folder}/substations")
+    reports.report_volume(ex, rows).write.parquet(f"{folder}/substation_totals")
+    reports.report_histograms(rows).write.parquet(f"{folder}/substation_histograms")
     comp = reports.report_components(ex, t)
     ccols = ["id_classe", "sap_id", "descrizione", "codice_oggetto"]
     _text_lines(_csv_lines(comp, ccols, ";".join(ccols)), f"{folder}/components")
@@ -280,7 +281,8 @@ def export_report_job(spark: SparkSession, base: str) -> DataFrame:
 def substation_report_job(spark: SparkSession, base: str) -> DataFrame:
     """Write each substation report as a text file; returns the lines of all."""
     t = load_tables(spark, base)
-    lines = materialize(reports.substation_report(t.export_requests, t), "substation-lines")
+    rows = materialize(reports.substation_rows(t.export_requests, t), "substation-rows")
+    lines = materialize(reports.substation_report(t.export_requests, rows), "substation-lines")
     _text_lines(lines, scratch_path(spark, "substation-reports"))
     return lines
 

@@ -141,20 +141,19 @@ def fill_sensitivity(exports: DataFrame, t: Tables) -> DataFrame:
     return substation_rows(exports, t).select("export_id", "item_id", "row_no", "sensibilita")
 
 
-def report_volume(exports: DataFrame, t: Tables) -> DataFrame:
-    """Per readable operation-3 export: listed substations and total heated volume."""
+def report_volume(exports: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per readable operation-3 export: listed substations and total heated volume of its ``rows`` (``substation_rows``)."""
     d = decoded_payloads(exports).where((F.col("operation") == 3) & F.col("elements").isNotNull())
     listed = d.select("export_id", F.size("elements").cast("long").alias("numero_sottostazioni"))
-    vol = substation_rows(exports, t).groupBy("export_id").agg(F.sum(F.coalesce("sap_vol", F.lit(0.0))).alias("v"))
+    vol = rows.groupBy("export_id").agg(F.sum(F.coalesce("sap_vol", F.lit(0.0))).alias("v"))
     return listed.join(vol, "export_id", "left").select(
         "export_id", "numero_sottostazioni", F.coalesce("v", F.lit(0.0)).alias("volumetria_totale")
     )
 
 
-def report_histograms(exports: DataFrame, t: Tables) -> DataFrame:
-    """Counts of substation report rows by user kind, supply kind and own sensitivity level."""
-    r = substation_rows(exports, t)
-    keyed = r.select(
+def report_histograms(rows: DataFrame) -> DataFrame:
+    """Counts of ``substation_rows`` by user kind, supply kind and own sensitivity level."""
+    keyed = rows.select(
         "export_id",
         F.explode(
             F.array(
@@ -173,19 +172,19 @@ def _plain(number: Column) -> Column:
     return F.when(number == 0, "0").otherwise(digits)
 
 
-def substation_report(exports: DataFrame, t: Tables) -> DataFrame:
+def substation_report(exports: DataFrame, found: DataFrame) -> DataFrame:
     """The text of each substation report: export_id, line_no, line.
 
+    ``found`` are the ``substation_rows``; store them first, as they are read three times.
     The substation rows come first, those with their own sensitivity level
     before the others of an item, then the totals and the three histograms.
     """
     names = [name for name, _ in SUBSTATION_COLUMNS]
-    rows = substation_rows(exports, t)
-    types = dict(rows.dtypes)
+    types = dict(found.dtypes)
     fields = [F.substring("sap_id", 1, 5)]
     fields += [_plain(F.col(c)) if types[c] in ("double", "float") else F.col(c).cast("string") for _, c in SUBSTATION_COLUMNS]
     own = F.coalesce("own_level", F.lit(""))
-    rows = rows.select(
+    rows = found.select(
         "export_id", "item_rank", "level_last", "own_level",
         F.concat_ws(";", *[F.coalesce(f, F.lit("")) for f in fields], F.lit("")).alias("fields"),
     )
@@ -195,10 +194,10 @@ def substation_report(exports: DataFrame, t: Tables) -> DataFrame:
     body = rows.select("export_id", (F.col("row_no") + 1).alias("line_no"), F.concat("fields", level).alias("line"))
 
     sections = ("TIPOLOGIA", "UTILIZZO", "UTENZE SENSIBILI")
-    counted = report_histograms(exports, t).groupBy("export_id").pivot("section", list(sections)).agg(
+    counted = report_histograms(found).groupBy("export_id").pivot("section", list(sections)).agg(
         F.sort_array(F.collect_list(F.struct("label", "cnt")))
     )
-    totals = report_volume(exports, t).join(counted, "export_id", "left")
+    totals = report_volume(exports, found).join(counted, "export_id", "left")
     totals = totals.join(rows.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_rows")), "export_id", "left")
     after = [
         F.array(

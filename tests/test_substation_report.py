@@ -1,7 +1,7 @@
 """The text of a substation report, line by line."""
 
 import json
-from heatnet.plans.reports import substation_report
+from heatnet.plans.reports import substation_report, substation_rows
 from tests.helpers import made_tables
 
 
@@ -13,7 +13,7 @@ def test_report_has_rows_totals_and_sorted_histograms(spark):
     ]
     listed = json.dumps([{"id": "sottostazione utenza.7", "codice_sap": "ABCDE-1"}])
     tables = made_tables(spark, erp_service_records=erp, export_requests=[dict(export_id=1, operation=3, payload=listed)])
-    got = substation_report(tables.export_requests, tables).orderBy("line_no").collect()
+    got = substation_report(tables.export_requests, substation_rows(tables.export_requests, tables)).orderBy("line_no").collect()
     assert [r["line_no"] for r in got] == list(range(1, len(got) + 1))
     assert [r["line"] for r in got] == [
         "ZONA;NUMERO_SOTTOST;INDIRIZZO;COUTENZA;POTENZA_IMPEGNATA;VOLUMETRIA;"
