@@ -117,11 +117,16 @@ def zone_nodes(z: Zones) -> DataFrame:
     return ends.join(z.network.nodes, "id_nodo")
 
 
+def zone_places(z: Zones) -> DataFrame:
+    """``zone, zone_x, zone_y``: the node that names each zone."""
+    nodes = z.network.nodes.select(F.col("id_nodo").alias("zone"), F.col("x").alias("zone_x"), F.col("y").alias("zone_y"))
+    return nodes.join(z.arc_zone.select("zone").distinct(), "zone")
+
+
 def zone_valves(z: Zones) -> DataFrame:
     """Typed nodes of each zone, with role boundary (barrier) or inside."""
     zn = zone_nodes(z).where(F.col("tipo_nodo") != R.PLAIN)
-    coords = z.network.nodes.select(F.col("id_nodo").alias("zone"), F.col("x").alias("zone_x"), F.col("y").alias("zone_y"))
-    return zn.join(coords, "zone").select(
+    return salted_join(zn, zone_places(z), ["zone"], ["id_nodo"]).select(
         "zone_x",
         "zone_y",
         "x",
@@ -149,8 +154,8 @@ def zone_boundary_valves(z: Zones, t: Tables) -> DataFrame:
         part = getattr(t, layer).where("id_stato = 3").select(F.lit(layer).alias("layer"), "fid", "x", "y", "codice_sap")
         devices = part if devices is None else devices.unionByName(part)
     codes = t.erp_valve_records.select(F.col("sap_id").alias("codice_sap"), "sap_id_valvola").distinct()
-    coords = z.network.nodes.select(F.col("id_nodo").alias("zone"), F.col("x").alias("zone_x"), F.col("y").alias("zone_y"))
-    rows = listed.join(devices.distinct(), ["layer", "fid"]).join(codes, "codice_sap", "left").join(coords, "zone")
+    rows = listed.join(devices.distinct(), ["layer", "fid"]).join(codes, "codice_sap", "left")
+    rows = salted_join(rows, zone_places(z), ["zone"], ["layer", "fid"])
     in_order = Window.partitionBy("zone").orderBy("x", "y", "layer", "fid", F.col("sap_id_valvola").asc_nulls_last())
     return rows.select(
         "zone_x", "zone_y", F.row_number().over(in_order).cast("long").alias("ord"),
