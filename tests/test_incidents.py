@@ -4,6 +4,8 @@ import random
 from datetime import date, datetime, timedelta
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from heatnet import jobs
 from heatnet.plans import exposure, incidents
 
@@ -89,7 +91,7 @@ def test_exposure_of_any_span_from_daily_summaries(spark, tmp_path):
 def test_estimates_stay_within_five_percent(spark):
     places = spark.range(30_000).selectExpr("id % 3 AS n", "id % 20000 AS place")
     sketches = places.selectExpr("date_add(date'2024-01-01', cast(n AS int)) AS day", "place").groupBy("day").agg(
-        exposure.F.hll_sketch_agg("place", exposure.F.lit(exposure.PRECISION)).alias("substations"), exposure.F.count("place").alias("requests")
+        F.hll_sketch_agg("place", F.lit(exposure.PRECISION)).alias("substations"), F.count("place").alias("requests")
     )
     rows = exposure.exposed_in(sketches, exposure.months_and_years(sketches)).collect()
     assert len(rows) == 2 and all(abs(r.estimate - 20_000) < 1000 and r.requests == 30_000 for r in rows)
