@@ -321,13 +321,12 @@ def classify_seeds(trace_rows: DataFrame, hits: DataFrame) -> DataFrame:
     both = trace_rows.where("da_open and a_open").select(
         "req_id", "id_arco", "id_elemento", "piece", "da_nodo", "a_nodo"
     )
-    cand = both.join(hit_rows.where("n_open = 1").select("req_id", "open_end"), "req_id")
-    at_end = (F.col("da_nodo") == F.col("open_end")) | (F.col("a_nodo") == F.col("open_end"))
-    best = cand.groupBy("req_id").agg(
-        F.min(F.when(at_end, F.struct("id_elemento", "piece", "id_arco"))).alias("at_end"),
-        F.min(F.struct("id_elemento", "piece", "id_arco")).alias("anywhere"),
-    )
-    out = hit_rows.join(best, "req_id", "left")
+    # the smallest arcs are found before the join, so that a request with a huge trace is spread over many tasks
+    arc = F.struct("id_elemento", "piece", "id_arco")
+    anywhere = both.groupBy("req_id").agg(F.min(arc).alias("anywhere"))
+    ends = both.select("req_id", F.explode(F.array("da_nodo", "a_nodo")).alias("open_end"), arc.alias("arc"))
+    at_end = ends.groupBy("req_id", "open_end").agg(F.min("arc").alias("at_end"))
+    out = hit_rows.join(anywhere, "req_id", "left").join(at_end, ["req_id", "open_end"], "left")
     seed_class = (
         F.when(F.col("n_open") == 2, "open")
         .when((F.col("n_open") == 1) & F.col("anywhere").isNotNull(), "terminal")
