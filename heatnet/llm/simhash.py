@@ -97,8 +97,9 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     a = variants.withColumnRenamed("fingerprint", "src")
     b = variants.withColumnRenamed("fingerprint", "dst")
     differing = F.col("src").bitwiseXOR(F.col("dst"))
+    # Spark takes the 64 variants of a fingerprint for one row, and would send a large table of them through the driver
     return (
-        a.join(b, ["bit", "rest"])
+        a.join(b.hint("merge"), ["bit", "rest"])
         .where((F.col("src") < F.col("dst")) & (F.bit_count(differing) <= max_bits))
         .select("src", "dst")
         .distinct()
