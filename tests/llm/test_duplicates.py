@@ -5,8 +5,10 @@ import re
 from collections import defaultdict
 
 import xxhash
+from pyspark.sql import functions as F
 
 from heatnet.llm import exact_dedup, simhash
+from heatnet.plans.store import materialize
 from tests.llm.odd import odd_documents, odd_texts
 
 
@@ -97,3 +99,9 @@ def test_different_texts_without_or_with_equal_ids_stay(spark):
 
 def test_near_duplicates_of_an_empty_table(spark):
     assert simhash.keep_one_of_each(odd_documents(spark, [])).count() == 0
+
+
+def test_variants_of_fingerprints_are_not_broadcast(spark):
+    stored = materialize(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "test-fingerprints")
+    plan = simhash.links(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
