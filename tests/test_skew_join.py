@@ -1,5 +1,7 @@
 """The salted join returns exactly the rows of the plain join, hot keys included."""
 
+from pyspark.sql import functions as F
+
 from heatnet.operators.skew import salted_join
 
 
@@ -13,3 +15,9 @@ def test_salted_join_equals_plain_join(spark):
     got = sorted(salted_join(big, small, ["zone"], ["id_arco"], salts=7).collect())
     assert got == want
     assert len(got) == 500 * 2 + 2 * 2
+
+
+def test_repeated_side_is_not_broadcast(spark):
+    big, small = spark.range(1000).withColumn("zone", F.col("id") % 7), spark.range(7).withColumnRenamed("id", "zone")
+    plan = salted_join(big, small, ["zone"], ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
