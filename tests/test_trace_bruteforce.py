@@ -268,3 +268,9 @@ def test_trace_limit_keeps_nearest_rows(spark, small_dir):
             rows.sort()
             assert got[req] == set(rows[:max_arcs])
             assert flags[req] == (len(rows[:max_arcs]) < len(rows))
+
+
+def test_nodes_open_for_all_requests_are_not_shuffled(spark, small_dir):
+    rows = api.exclude_nodes(spark, small_dir)
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == rows.select("req_id", "x", "y").distinct().count()
