@@ -12,8 +12,10 @@ import pytest
 
 from heatnet import api
 from heatnet import registry as R
-from heatnet.plans.failure import answers_for
+from heatnet.plans.failure import answer_requests, answers_for
 from heatnet.plans.trace import trace_limit
+from heatnet.plans.zones import zones_for
+from heatnet.sources.layers import load_tables
 
 
 @pytest.fixture(scope="module")
@@ -274,3 +276,8 @@ def test_nodes_open_for_all_requests_are_not_shuffled(spark, small_dir):
     rows = api.exclude_nodes(spark, small_dir)
     assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.count() == rows.select("req_id", "x", "y").distinct().count()
+
+
+def test_places_of_requests_are_found_without_a_trace(spark, small_dir):
+    a = answer_requests(load_tables(spark, small_dir).failure_requests, zones_for(spark, small_dir))
+    assert a.added.count() and "trace" not in vars(a)
