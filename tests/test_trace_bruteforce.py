@@ -281,3 +281,8 @@ def test_nodes_open_for_all_requests_are_not_shuffled(spark, small_dir):
 def test_places_of_requests_are_found_without_a_trace(spark, small_dir):
     a = answer_requests(load_tables(spark, small_dir).failure_requests, zones_for(spark, small_dir))
     assert a.added.count() and "trace" not in vars(a)
+
+
+def test_hit_pipes_are_found_without_a_trace(spark, small_dir):
+    a = answer_requests(load_tables(spark, small_dir).failure_requests, zones_for(spark, small_dir))
+    assert a.hits.count() and "trace" not in vars(a)
