@@ -1,6 +1,9 @@
 """The text of a substation report, line by line."""
 
 import json
+from pathlib import Path
+
+from heatnet import jobs
 from heatnet.plans.reports import substation_report, substation_rows
 from tests.helpers import made_tables
 
@@ -25,3 +28,13 @@ def test_report_has_rows_totals_and_sorted_histograms(spark):
         "", "UTILIZZO;;",
         "", "UTENZE SENSIBILI;;", "LIV.3;1",
     ]
+
+
+def test_lengths_of_reports_are_those_of_their_files(spark, small_dir, tmp_path):
+    folder = jobs.run_export_reports(spark, small_dir, str(tmp_path))
+    found = {(r.report, r.export_id): r.lines for r in spark.read.parquet(f"{folder}/reports").collect()}
+    files = {
+        (kind, int(path.parent.name.split("=")[1])): path.read_bytes().count(b"\r\n")
+        for kind in ("substations", "components", "raw") for path in Path(folder, kind).glob("export_id=*/*.txt")
+    }
+    assert found == files != {}
