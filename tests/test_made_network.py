@@ -128,9 +128,11 @@ def test_map_answers_hold_every_type_in_the_requests_coordinates(tables, net, tm
     assert types[(1, "stazione di pompaggio")]["title"] == "Stazione di Pompaggio"
 
     whole = {r["req_id"]: json.loads(r["document"]) for r in map_answer.documents(a, tables).collect()}
+    lines = [line for file in Path(tmp_path, "documents").glob("*.txt") for line in file.read_text().splitlines() if line.strip()]
+    stored = {document.pop("req_id"): document for document in map(json.loads, lines)}
+    assert len(lines) == 3 and set(stored) == {1, 2, 3}
     for req in (1, 2, 3):
-        (file,) = Path(tmp_path, "documents", f"req_id={req}").glob("*.txt")
-        document = json.loads(file.read_text())
+        document = stored[req]
         assert document == whole[req]
         assert list(document) == [*R.ELEMENT_TYPES, "features_extent"]
         assert document["features_extent"] == list(box(req))
