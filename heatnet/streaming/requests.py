@@ -23,10 +23,14 @@ from heatnet.sources.layers import SCHEMAS
 TRACE = "req_id long, id_elemento long, piece int, da_tipo string, a_tipo string, seed_class string"
 
 
-def request_stream(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 256 << 20
+
+
+def request_stream(spark: SparkSession, base: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """The request log as a stream; a micro-batch takes many small files at once, as each costs the same rounds of work."""
     return (
         spark.readStream.schema(SCHEMAS["failure_requests"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("basePath", base)
         .parquet(f"{base.rstrip('/')}/failure_requests*.parquet")
     )

@@ -2,6 +2,8 @@
 
 from heatnet import api
 from heatnet.plans import reports
+from heatnet.plans.failure import answer_requests
+from heatnet.plans.zones import zones_for
 from heatnet.streaming import requests
 
 
@@ -40,3 +42,16 @@ def test_only_one_array_is_a_payload(spark):
     posted = spark.createDataFrame([(k, k, 1, None, t) for k, t in enumerate(texts)], "export_id long, req_id long, operation int, posted_at timestamp, payload string")
     assert [(r.export_id, r.fid) for r in reports.parse_export_payload(posted).collect()] == [(9, 7)]
     assert {r.export_id for r in reports.quarantined_payloads(posted).collect()} == set(range(8))
+
+
+def test_files_are_answered_together(spark, small_dir, tmp_path):
+    for name in ("pipe_sections", "isolation_devices", "network_components", "service_points", "installations"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/in/{name}.parquet")
+    log = spark.read.parquet(f"{small_dir}/failure_requests.parquet")
+    log.repartition(5).write.parquet(f"{tmp_path}/in/failure_requests.parquet")
+    z = zones_for(spark, f"{tmp_path}/in")
+    requests.answer_stream(spark, requests.request_stream(spark, f"{tmp_path}/in"), z, f"{tmp_path}/out").awaitTermination()
+    assert [p.name for p in (tmp_path / "out/trace").iterdir() if p.is_dir()] == ["batch=0"]
+    found = spark.read.schema(requests.TRACE).parquet(f"{tmp_path}/out/trace").drop("batch", "seed_class")
+    expected = answer_requests(log, z).trace.select(*found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())) != []
