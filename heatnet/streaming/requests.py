@@ -41,7 +41,10 @@ def answer_stream(spark: SparkSession, stream: DataFrame, z: Z.Zones, out_root:
     unique = stream.dropDuplicates(["req_id"])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        a = answer_requests(batch, z)
+        # a stream's own session doesn't adapt plans to the data, so the requests are stored and answered in ours
+        requests = f"{out_root}/requests/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(requests)
+        a = answer_requests(spark.read.parquet(requests), z)
         rows = a.trace.join(a.seeds.select("req_id", "seed_class"), "req_id").select(
             "req_id", "id_elemento", "piece", "da_tipo", "a_tipo", "seed_class"
         )
