@@ -111,16 +111,17 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataF
     rows = materialize(fingerprints(docs, width), "fingerprints")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     labels = connected_components(links(distinct, max_bits)).withColumnRenamed("v", "fingerprint")
-    linked = distinct.join(labels, "fingerprint")
+    # tables as long as the fingerprints are never broadcast, as they would pass through the driver
+    linked = distinct.join(labels.hint("merge"), "fingerprint")
     smallest = linked.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "label").select("fingerprint", "component_id", "label")
+    named = linked.join(smallest.hint("merge"), "label").select("fingerprint", "component_id", "label")
     classes = materialize(
-        distinct.join(named, "fingerprint", "left").select(
+        distinct.join(named.hint("merge"), "fingerprint", "left").select(
             "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("label", "fingerprint").alias("label")
         ),
         "fingerprint-classes",
     )
-    return rows.join(classes, "fingerprint").select(ROW_KEY, "doc_id", "fingerprint", "component_id", "label")
+    return rows.join(classes.hint("merge"), "fingerprint").select(ROW_KEY, "doc_id", "fingerprint", "component_id", "label")
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 3, max_bits: int = 2) -> DataFrame:

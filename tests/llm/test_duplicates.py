@@ -105,3 +105,8 @@ def test_variants_of_fingerprints_are_not_broadcast(spark):
     stored = materialize(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")), "test-fingerprints")
     plan = simhash.links(stored)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_classes_of_fingerprints_are_not_broadcast(spark):
+    plan = simhash.near_duplicates(odd_documents(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
