@@ -24,3 +24,9 @@ def test_edges_of_heavy_vertices_are_not_shuffled(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    found = connected_components(spark.range(600).selectExpr("id AS src", "id + 1 AS dst"))
+    assert len(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 30
+    assert {r.label for r in found.collect()} == {0}
