@@ -15,10 +15,11 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from heatnet import jobs
 from heatnet import registry as R
-from heatnet.plans import audit, map_answer, network
+from heatnet.plans import audit, features, map_answer, network
 from heatnet.plans.failure import answer_requests
 from heatnet.plans.zones import compute_zones
 from tests.helpers import made_tables
@@ -144,6 +145,17 @@ def test_map_answers_hold_every_type_in_the_requests_coordinates(tables, net, tm
     assert pipe["properties"]["codice_sap"] is None
 
 
+def test_requests_that_hit_one_zone_are_answered_once(tables, net):
+    log = tables.failure_requests.where("req_id <= 3")
+    again = log.where("req_id = 1").withColumn("req_id", F.explode(F.array(F.lit(5), F.lit(6))).cast("long"))
+    a = answer_requests(log.unionByName(again), compute_zones(net))
+    assert {r["req_id"]: r["first"] for r in a.alike.collect()} == {1: 1, 2: 2, 3: 3, 5: 1, 6: 1}
+    assert sorted(r["req_id"] for r in a.distinct.trace.collect()) == [1] * 3 + [2] * 3 + [3] * 3
+    assert sorted(r["req_id"] for r in a.trace.collect()) == [req for req in (1, 2, 3, 5, 6) for _ in range(3)]
+    boxes = {r["req_id"]: tuple(r)[1:] for r in a.repeat(features.features_extent(a.distinct, tables)).collect()}
+    assert set(boxes) == {1, 2, 3, 5, 6} and boxes[1] == boxes[5] == boxes[6] == (EAST, NORTH, EAST + 20, NORTH + 10)
+
+
 def test_batches_are_answered_from_the_stored_network(spark, tables, tmp_path):
     base = str(tmp_path / "layers")
     for name, table in vars(tables).items():
