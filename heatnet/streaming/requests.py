@@ -45,10 +45,7 @@ def answer_stream(spark: SparkSession, stream: DataFrame, z: Z.Zones, out_root:
         requests = f"{out_root}/requests/batch={batch_id}"
         batch.write.mode("overwrite").parquet(requests)
         a = answer_requests(spark.read.parquet(requests), z)
-        rows = a.trace.join(a.seeds.select("req_id", "seed_class"), "req_id").select(
-            "req_id", "id_elemento", "piece", "da_tipo", "a_tipo", "seed_class"
-        )
-        rows.write.mode("overwrite").parquet(f"{out_root}/trace/batch={batch_id}")
+        a.classed_trace().write.mode("overwrite").parquet(f"{out_root}/trace/batch={batch_id}")
         a.cleaned.where(F.col("status") == "rejected").select("req_id", "srs", "reason").write.mode(
             "overwrite"
         ).parquet(f"{out_root}/rejected/batch={batch_id}")
