@@ -32,6 +32,8 @@ HASH_BITS = 16
 AMBIGUOUS = 0.1
 _LETTERS_ONLY = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
 _CHUNK = 1 << 20
+# a text takes some hundred times its size while its trigrams are looked up, in every running task
+SLICE_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def fit(docs: DataFrame, language: str = "lang") -> Model:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             names = np.array(batch.column("language").to_pylist(), dtype=object)
             texts = np.array(batch.column("text").to_pylist(), dtype=object)
             for name in set(names):
@@ -127,7 +129,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``(row key, doc_id, lang_pred, score, ambiguous)`` of every row; only ``text`` is looked at."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             texts = batch.column("text").to_pylist()
             known = np.array([bool(model.languages and t and next(filter(str.isalpha, t), "")) for t in texts], bool)
             best, score, ambiguous = decode(model, _margins(model, texts))
